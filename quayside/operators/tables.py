@@ -84,8 +84,12 @@ def staging_latest_per_key(staged: DataFrame, key: list[str] | None = None) -> D
     return kept.select(*[staged[c] for c in staged.columns])
 
 
-def approx_column_profile(df: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Per column: exact NULL count and HyperLogLog++ distinct count, in one pass."""
+def approx_column_profile(df: DataFrame, relative_error: float = 0.015) -> DataFrame:
+    """Per column: exact NULL count and HyperLogLog++ distinct count, in one pass.
+
+    A relative standard error of 1.5% keeps every estimate within 5% of the
+    exact count with overwhelming probability, at 8,192 registers per column.
+    """
     aggs = []
     for c in df.columns:
         aggs.append(F.count_if(F.col(c).isNull()).cast("long").alias(f"n_{c}"))

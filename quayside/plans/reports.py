@@ -18,7 +18,7 @@ from quayside import schemas
 from quayside.functions.values import plain_decimal
 from quayside.operators import audits, columns, constraints, keys, tables
 from quayside.sources import landing
-from quayside.sources.tables import Landing, read_table
+from quayside.sources.tables import Landing, read_lines, read_table
 
 # The job's defaults: the landing bucket, the full export object and the
 # fixed load time used when a run must be repeatable.
@@ -29,7 +29,7 @@ DELTA_PREFIX = "exports/unit-counts/delta/"
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "landing_lines")
+    return read_lines(spark, folder)
 
 
 def _object(spark: SparkSession, folder: str, key: str) -> DataFrame:

@@ -112,12 +112,16 @@ _INT_FIELDS = (2, 3, 4)
 def split_line(df: DataFrame, line: str = "line") -> DataFrame:
     """Add ``_n`` (the field count) and ``_r0`` .. ``_r4`` (the raw fields, NULL when missing).
 
-    The parse is built in stages (raw fields, then unquoted texts, then
-    integers and verdicts), each a projection over the previous one. Catalyst
-    keeps the stages apart because each value is used several times, so every
-    field rule is evaluated once per row and the generated code stays small.
+    The split array comes out of a one-row generator (``inline`` of a
+    one-element array). Catalyst pushes filters through projections by
+    inlining their expressions, which would re-run the regular-expression
+    split for every reference to a parsed value; it does not push filters
+    below a generator, so the split runs once per line whatever is filtered
+    later. The parse above it is built in stages (raw fields, unquoted texts,
+    integers and verdicts), each evaluated once per row.
     """
-    split = df.withColumn("_f", cf.split_fields(F.col(line)))
+    cols = [c for c in df.columns]
+    split = df.select(*cols, F.inline(F.array(F.struct(cf.split_fields(F.col(line)).alias("_f")))))
     return split.withColumns({"_n": F.size("_f"), **{r: cf.field(F.col("_f"), i) for i, r in enumerate(RAW)}}).drop("_f")
 
 

@@ -6,11 +6,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.operators.sizing import spread
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored objects' lines, spread over the cluster's cores (parsing them is the heavy part)."""
+    return spread(read_table(spark, folder, "landing_lines"))
+
+
 @dataclass
 class Landing:
     """The bucket listing and the stored objects' lines."""
@@ -20,4 +27,4 @@ class Landing:
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Landing":
-        return cls(read_table(spark, folder, "landing_objects"), read_table(spark, folder, "landing_lines"))
+        return cls(read_table(spark, folder, "landing_objects"), read_lines(spark, folder))
