@@ -145,7 +145,8 @@ def test_requests_resume_after_a_stop(spark, land, scratch):
 def test_quarantine_publishes_both_tables(spark, land, scratch):
     t = FolderTable(spark, f"{scratch}/raw")
     loads.raw_ingest_with_quarantine(land, t, T)
-    assert _ids(t) == list(range(1, 7))
+    # good.csv 3 lines, swapped.csv 1, bad.csv 1 of 2
+    assert _ids(t) == list(range(1, 6))
     reasons = sorted(r["reason"] for r in t.read(loads.QUARANTINE).collect())
     assert reasons == ["bad_integer", "value_too_long"]
 
