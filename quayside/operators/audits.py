@@ -124,7 +124,7 @@ def object_load_preflight(objects: DataFrame, lines: DataFrame) -> DataFrame:
         F.coalesce("data_lines", F.lit(0)).cast("long").alias("data_lines"),
         F.col("strict_reason").isNull().alias("strict_ok"),
         F.col("first_bad_line"),
-        ~F.coalesce("lenient_too_long", F.lit(False)).alias("lenient_ok"),
+        (~F.coalesce("lenient_too_long", F.lit(False))).alias("lenient_ok"),
     )
 
 
