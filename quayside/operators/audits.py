@@ -227,3 +227,30 @@ def raise_if_violations(violations: DataFrame) -> None:
     if first:
         row = first[0]
         raise ValueError(f"{row['object_key']}: {row['violations']} bad values in {row['column_name']}")
+
+
+# DuckDB statements of the two line-level reports that need no CSV parsing,
+# over the tables registered as views, used to check the Spark plans.
+
+TEXT_HYGIENE_REPORT_SQL = """
+WITH heads AS (SELECT object_key, min(line_no) AS header_no FROM landing_lines GROUP BY object_key)
+SELECT l.object_key,
+       count(*) FILTER (WHERE l.line_no <> h.header_no) AS data_lines,
+       count(*) FILTER (WHERE suffix(l.line, chr(13))) AS crlf_lines,
+       count(*) FILTER (WHERE l.line_no <> h.header_no AND regexp_replace(l.line, '\\r$', '') = '') AS blank_lines,
+       count(*) FILTER (WHERE regexp_matches(l.line, '[^\\x00-\\x7F]')) AS non_ascii_lines,
+       coalesce(bool_or(l.line_no = h.header_no AND starts_with(l.line, chr(65279))), false) AS header_bom
+FROM landing_lines l JOIN heads h USING (object_key)
+GROUP BY l.object_key
+"""
+
+HEADER_MISMATCH_OBJECTS_SQL = """
+WITH heads AS (SELECT object_key, min(line_no) AS header_no FROM landing_lines GROUP BY object_key),
+     header AS (
+       SELECT l.object_key, l.line, regexp_replace(l.line, '\\r$', '') AS text
+       FROM landing_lines l JOIN heads h ON l.object_key = h.object_key AND l.line_no = h.header_no)
+SELECT object_key, line AS header,
+       lower(replace(regexp_replace(text, '^' || chr(65279), ''), '"', '')) = 'anzsic06,area,year,geo_count,ec_count' AS same_names
+FROM header
+WHERE text <> 'anzsic06,Area,year,geo_count,ec_count'
+"""

@@ -110,3 +110,59 @@ def approx_column_profile(df: DataFrame, relative_error: float = 0.015) -> DataF
 
 def concat_composite_key(raw: DataFrame) -> DataFrame:
     return raw.select("record_id", area_year_label(F.col("area_code"), F.col("observation_year")).alias("area_year_combined"))
+
+
+# DuckDB statements of the same reports over the tables registered as views,
+# used to check the Spark plans.
+
+RAW_LOAD_SUMMARY_SQL = """
+SELECT ingestion_timestamp, count(*) AS row_count, min(record_id) AS min_record_id,
+       max(record_id) AS max_record_id,
+       count(*) FILTER (WHERE area_code IS NULL) AS null_area,
+       count(*) FILTER (WHERE observation_year IS NULL) AS null_year,
+       CAST(sum(geographic_count) AS BIGINT) AS geo_sum, CAST(sum(economic_count) AS BIGINT) AS ec_sum
+FROM raw_units GROUP BY ingestion_timestamp
+"""
+
+RAW_REPEATED_ROWS_SQL = """
+SELECT anzsic_code, area_code, observation_year, geographic_count, economic_count,
+       count(*) AS copies,
+       count(DISTINCT ingestion_timestamp) + max(CASE WHEN ingestion_timestamp IS NULL THEN 1 ELSE 0 END) AS loads,
+       min(record_id) AS first_record_id
+FROM raw_units
+GROUP BY anzsic_code, area_code, observation_year, geographic_count, economic_count
+HAVING count(*) > 1
+"""
+
+STAGING_REPEATED_ROWS_SQL = """
+SELECT anzsic_code, area_code, observation_year, geographic_count, economic_count, area_year_combined,
+       count(*) AS copies,
+       count(DISTINCT ingestion_timestamp) + max(CASE WHEN ingestion_timestamp IS NULL THEN 1 ELSE 0 END) AS loads,
+       min(ingestion_timestamp) AS first_loaded
+FROM staged_units
+GROUP BY anzsic_code, area_code, observation_year, geographic_count, economic_count, area_year_combined
+HAVING count(*) > 1
+"""
+
+RAW_LATEST_PER_KEY_SQL = """
+SELECT record_id, anzsic_code, area_code, observation_year, geographic_count, economic_count, ingestion_timestamp
+FROM raw_units
+QUALIFY row_number() OVER (PARTITION BY anzsic_code, area_code, observation_year ORDER BY record_id DESC) = 1
+"""
+
+STAGING_LATEST_PER_KEY_SQL = """
+SELECT anzsic_code, area_code, observation_year, geographic_count, economic_count, ingestion_timestamp, area_year_combined
+FROM staged_units
+QUALIFY ingestion_timestamp IS NOT DISTINCT FROM
+        max(ingestion_timestamp) OVER (PARTITION BY anzsic_code, area_code, observation_year)
+"""
+
+CONCAT_COMPOSITE_KEY_SQL = """
+SELECT record_id, area_code || '_' || CAST(observation_year AS VARCHAR) AS area_year_combined FROM raw_units
+"""
+
+SELECT_TARGET_ORDER_SQL = """
+SELECT anzsic_code, area_code, observation_year, geographic_count, economic_count, ingestion_timestamp,
+       area_code || '_' || CAST(observation_year AS VARCHAR) AS area_year_combined
+FROM raw_units
+"""
