@@ -37,7 +37,7 @@ REFUSE_TOO_LONG = "value_too_long"
 
 def record_text(line: Column) -> Column:
     """The line without one trailing carriage return, which is not data."""
-    return F.regexp_replace(line, "\r\\z", "")
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def is_blank(line: Column) -> Column:
@@ -45,8 +45,13 @@ def is_blank(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Array of raw fields, split at commas outside double quotes."""
-    return F.split(record_text(line), _SEPARATOR, -1)
+    """Array of raw fields, split at commas outside double quotes.
+
+    Lines without any double quote (nearly all) take a plain comma split; only
+    the others pay for the quote-aware pattern.
+    """
+    text = record_text(line)
+    return F.when(text.contains('"'), F.split(text, _SEPARATOR, -1)).otherwise(F.split(text, ",", -1))
 
 
 def field(fields: Column, position: int) -> Column:

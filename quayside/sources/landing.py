@@ -109,19 +109,28 @@ _TEXT_FIELDS = (0, 1)
 _INT_FIELDS = (2, 3, 4)
 
 
+def fence(df: DataFrame) -> DataFrame:
+    """The same rows, passed through a one-row generator (``inline`` of a one-element array).
+
+    Catalyst pushes a filter below the projections that compute its columns
+    by inlining their expressions. On the CSV parse that would re-run the
+    field rules (and the split) inside one predicate, a method too large for
+    the JVM's just-in-time compiler, so it would run interpreted. Catalyst
+    does not push filters below a generator, so after a fence every parsed
+    value is computed once per line, by compiled code, whatever is filtered
+    later.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
 def split_line(df: DataFrame, line: str = "line") -> DataFrame:
     """Add ``_n`` (the field count) and ``_r0`` .. ``_r4`` (the raw fields, NULL when missing).
 
-    The split array comes out of a one-row generator (``inline`` of a
-    one-element array). Catalyst pushes filters through projections by
-    inlining their expressions, which would re-run the regular-expression
-    split for every reference to a parsed value; it does not push filters
-    below a generator, so the split runs once per line whatever is filtered
-    later. The parse above it is built in stages (raw fields, unquoted texts,
-    integers and verdicts), each evaluated once per row.
+    The parse is built in stages (raw fields, then unquoted texts, then
+    integers and verdicts), each a projection over the previous one and each
+    fenced (:func:`fence`), so every field rule is evaluated once per line.
     """
-    cols = [c for c in df.columns]
-    split = df.select(*cols, F.inline(F.array(F.struct(cf.split_fields(F.col(line)).alias("_f")))))
+    split = fence(df.withColumn("_f", cf.split_fields(F.col(line))))
     return split.withColumns({"_n": F.size("_f"), **{r: cf.field(F.col("_f"), i) for i, r in enumerate(RAW)}}).drop("_f")
 
 
@@ -136,13 +145,13 @@ def with_strict(df: DataFrame, code_limit: int | None = None) -> DataFrame:
     if code_limit is not None:
         long_code = cf.too_long(F.col(STRICT_TEXT[0]), code_limit) | cf.too_long(F.col(STRICT_TEXT[1]), code_limit)
         reason = reason.when(long_code, F.lit(cf.REFUSE_TOO_LONG))
-    return df.withColumn("refusal", reason)
+    return fence(df.withColumn("refusal", reason))
 
 
 def with_lenient(df: DataFrame) -> DataFrame:
     """On a :func:`split_line` frame: lenient texts ``_l*`` and integers ``_lv*``."""
     df = df.withColumns({t: cf.lenient_text(F.col(r)) for r, t in zip(RAW, LENIENT_TEXT)})
-    return df.withColumns({f"_lv{i}": cf.lenient_int_of(F.col(LENIENT_TEXT[i])) for i in _INT_FIELDS})
+    return fence(df.withColumns({f"_lv{i}": cf.lenient_int_of(F.col(LENIENT_TEXT[i])) for i in _INT_FIELDS}))
 
 
 def strict_values(names: list[str] = SOURCE_NAMES) -> list:
