@@ -80,30 +80,40 @@ def reader_disagreements(lines: DataFrame) -> DataFrame:
     )
 
 
-def object_states(lines: DataFrame) -> DataFrame:
-    """Per object: data line counts and whether each reader's load would pass.
+def parse_both(data: DataFrame) -> DataFrame:
+    """Data lines parsed by both readers, one row per line.
 
-    Columns: ``object_key``, ``data_lines`` (blank lines included),
-    ``lenient_rows`` (non-blank data lines), ``strict_reason`` (NULL,
-    ``parse_error`` or ``value_too_long``), ``first_bad_line`` and
-    ``lenient_too_long``.
+    Columns: ``object_key``, ``line_no``, ``blank``, ``refusal`` (strict,
+    with the 100-character limit), the strict values ``s_<field>``, the
+    lenient values ``l_<field>`` and ``lenient_long`` (a lenient code over the
+    limit on a non-blank line).
     """
-    parsed = landing.with_lenient(
-        landing.with_strict(landing.split_line(landing.data_lines(lines)), schemas.CODE_LENGTH)
-    )
+    parsed = landing.with_lenient(landing.with_strict(landing.split_line(data), schemas.CODE_LENGTH))
+    blank = cf.is_blank(F.col("line"))
     lenient_long = cf.too_long(F.col(landing.LENIENT_TEXT[0]), schemas.CODE_LENGTH) | cf.too_long(
         F.col(landing.LENIENT_TEXT[1]), schemas.CODE_LENGTH
     )
-    blank = cf.is_blank(F.col("line"))
-    per_line = parsed.select(
+    return parsed.select(
         "object_key",
         "line_no",
+        blank.alias("blank"),
         "refusal",
+        *[c.alias("s_" + n) for c, n in zip(landing.strict_values(), SOURCE_NAMES)],
+        *[c.alias("l_" + n) for c, n in zip(landing.lenient_values(), SOURCE_NAMES)],
         (lenient_long & ~blank).alias("lenient_long"),
-        blank.alias("blank"),
     )
+
+
+def states_of(parsed: DataFrame) -> DataFrame:
+    """Per object, from :func:`parse_both` rows: line counts and each load's verdict.
+
+    Columns: ``object_key``, ``data_lines`` (blank lines included),
+    ``lenient_rows`` (non-blank data lines), ``strict_reason`` (NULL,
+    ``parse_error`` or ``value_too_long``), ``first_bad_line`` and
+    ``lenient_too_long``.
+    """
     parse_error = F.col("refusal").isin(cf.REFUSE_FIELD_COUNT, cf.REFUSE_BAD_INTEGER)
-    return per_line.groupBy("object_key").agg(
+    return parsed.groupBy("object_key").agg(
         F.count(F.lit(1)).alias("data_lines"),
         F.count_if(~F.col("blank")).alias("lenient_rows"),
         F.when(F.count_if(parse_error) > 0, F.lit("parse_error"))
@@ -114,6 +124,11 @@ def object_states(lines: DataFrame) -> DataFrame:
     )
 
 
+def object_states(lines: DataFrame) -> DataFrame:
+    """Per object: data line counts and whether each reader's load would pass (see :func:`states_of`)."""
+    return states_of(parse_both(landing.data_lines(lines)))
+
+
 def object_load_preflight(objects: DataFrame, lines: DataFrame) -> DataFrame:
     """Per listed object: would the strict raw load and the lenient staging load pass?"""
     states = object_states(lines)

@@ -180,11 +180,14 @@ class FolderTable:
             raise
         return staged
 
+    def next_sequence(self) -> int:
+        loads = self._loads()
+        return (loads[-1][1] + 1) if loads else 0
+
     def publish(self, staged: StagedLoad, kind: str = "delta", tag: str | None = None, seq: int | None = None) -> str:
         """Make a staged load visible with one rename; returns the load folder name."""
         if seq is None:
-            loads = self._loads()
-            seq = (loads[-1][1] + 1) if loads else 0
+            seq = self.next_sequence()
         name = f"{kind}-{seq:012d}" + (f"-{tag}" if tag else "")
         self._files.rename(staged.folder, f"{self.path}/{name}")
         return name
