@@ -29,16 +29,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     rows = df.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
 
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over the cluster when its input gives fewer splits than cores.
-
-    A large input already arrives in many splits and is returned unchanged;
-    a small file with few row groups would otherwise leave all of its
-    parsing to one or two tasks. Filters applied later are still pushed to
-    the scan, below the repartition.
-    """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
