@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 
 FIELD_COUNT = 5
 
-# A comma separates fields when an even number of double quotes follows it,
-# i.e. when it is outside any quoted section. Possessive quantifiers keep the
-# look-ahead linear.
-_SEPARATOR = ',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\\z)'
+# One field and the comma that ends it, read left to right from where the
+# previous field ended (\G): quoted sections (a quote to the next quote, or to
+# the end of the line when it is never closed) and any character but a comma
+# or a quote. The line gets one extra comma so that every field ends in one.
+_FIELD = '\\G((?:"[^"]*+"|"[^"]*(?=,\\z)|[^,"])*+),'
 _LENIENT_INTEGER = "^[+-]?[0-9]+\\z"
 _STRICT_INTEGER = "^ *[+-]?[0-9]+ *\\z"
 
@@ -45,13 +46,14 @@ def is_blank(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Array of raw fields, split at commas outside double quotes.
+    """Array of raw fields, split at commas outside double quotes, quotes kept.
 
     Lines without any double quote (nearly all) take a plain comma split; only
     the others pay for the quote-aware pattern.
     """
     text = record_text(line)
-    return F.when(text.contains('"'), F.split(text, _SEPARATOR, -1)).otherwise(F.split(text, ",", -1))
+    quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD), 1)
+    return F.when(text.contains('"'), quoted).otherwise(F.split(text, ",", -1))
 
 
 def field(fields: Column, position: int) -> Column:

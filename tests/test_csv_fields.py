@@ -82,17 +82,10 @@ def test_code_length_counts_characters_and_ignores_trailing_spaces(spark):
 field_text = st.text(alphabet=string.ascii_letters[:6] + string.digits + " +-.\"é", max_size=6)
 
 
-def _balanced(s: str) -> bool:
-    return s.count('"') % 2 == 0
-
-
 @settings(max_examples=30, deadline=None)
 @given(st.lists(st.lists(field_text, min_size=0, max_size=7), min_size=1, max_size=20))
 def test_readers_match_plain_rules(spark, rows):
     lines = [",".join(fields) for fields in rows]
-    lines = [line for line in lines if _balanced(line)]
-    if not lines:
-        return
     df = _frame(spark, lines)
     lenient = {r["line_no"]: list(r)[1:] for r in landing.lenient_rows(landing.data_lines(df), keep=["line_no"]).collect()}
     strict = {r["line_no"]: r for r in landing.strict_rows(landing.data_lines(df), keep=["line_no"], code_limit=100).collect()}
