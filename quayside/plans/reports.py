@@ -105,6 +105,7 @@ def assign_surrogate_key(spark: SparkSession, folder: str, key: str = FULL_EXPOR
         raise landing.ScanRefused(*bad)
     start = keys.next_key(raw)
     numbered = keys.dense_index(rows, ["line_no"], "record_id", start=start)
+    keys.check_key_range(start, numbered.count())
     return columns.rename_columns(numbered).select("record_id", *schemas.DATA_COLUMNS)
 
 

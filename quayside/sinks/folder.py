@@ -50,7 +50,7 @@ class StagedLoad:
     rows: dict[str, int] = field(default_factory=dict)
 
 
-class _Files:
+class Files:
     """The few Hadoop file-system calls a folder table needs."""
 
     def __init__(self, spark: SparkSession):
@@ -94,7 +94,7 @@ class FolderTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._files = _Files(spark)
+        self._files = Files(spark)
 
     # -- layout -------------------------------------------------------------
 
@@ -201,6 +201,15 @@ class FolderTable:
         """Append ``df`` as one all-or-nothing load; returns the rows added."""
         return self.load({DATA: df}, kind="delta", tag=tag, expected={DATA: expected_rows})[DATA]
 
+    def compact(self, schema: StructType | None = None) -> int:
+        """Rewrite the visible rows as one new base load, in one step.
+
+        Many small appends leave many small files; readers then open them
+        all. The old load folders stay in place (only hidden by the new base).
+        """
+        rows = self.read(schema=schema)
+        return self.overwrite(rows, tag="compact", expected_rows=rows.count())
+
     def overwrite(self, df: DataFrame, tag: str | None = None, expected_rows: int | None = None) -> int:
         """Replace the table's rows with ``df`` in one step; old rows stay on failure."""
         return self.load({DATA: df}, kind="base", tag=tag, expected={DATA: expected_rows})[DATA]

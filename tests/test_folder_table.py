@@ -101,3 +101,13 @@ def test_members_publish_together(spark, scratch):
     t.load({DATA: _raw(spark, [ROW]), "quarantine": q})
     assert t.read(schema=schemas.RAW).count() == 1
     assert t.read("quarantine").count() == 1
+
+
+def test_compact_keeps_rows_in_one_load(spark, scratch):
+    t = FolderTable(spark, f"{scratch}/raw")
+    t.create_if_absent(schemas.RAW)
+    for i in range(3):
+        t.append(_raw(spark, [(i, *ROW[1:])]))
+    t.compact(schemas.RAW)
+    assert sorted(r["record_id"] for r in t.read(schema=schemas.RAW).collect()) == [0, 1, 2]
+    assert len(t._visible()) == 1
