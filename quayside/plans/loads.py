@@ -17,7 +17,6 @@ materialized rows before anything is written, and publishes with one rename.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -32,8 +31,6 @@ from quayside.sinks.folder import DATA, FolderTable, LoadRejected
 from quayside.sources import landing
 from quayside.sources.tables import Landing
 
-log = logging.getLogger("quayside.loads")
-
 QUARANTINE = "quarantine"
 PARSE_ERROR = "parse_error"
 MISSING_OBJECT = "missing_object"
@@ -47,11 +44,14 @@ class LoadResult:
 
 
 def preview(rows: DataFrame, n: int = 5) -> DataFrame:
-    """Log the schema and ``n`` untruncated rows; return those rows."""
+    """Print the schema and ``n`` untruncated rows to the job's output; return those rows.
+
+    Only ``n`` rows are computed (the limit stops the scan early); which rows
+    they are is not specified.
+    """
     shown = rows.limit(n)
-    log.info("schema:\n%s", rows.schema.treeString())
-    for row in shown.collect():
-        log.info("row: %s", row.asDict())
+    print(rows.schema.treeString(), end="")
+    shown.show(n, truncate=False)
     return shown
 
 
