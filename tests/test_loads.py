@@ -164,3 +164,17 @@ def test_upsert_and_merge_by_natural_key(spark, land, scratch):
     rows = sorted((r["observation_year"] or 0, str(r["ingestion_timestamp"])) for r in staging.read(schema=schemas.STAGING).collect())
     # the NULL-year row never matches, so the old one stays beside the new one
     assert rows == [(0, "2024-01-01 00:00:00"), (0, "2025-01-01 00:00:00"), (2021, "2025-01-01 00:00:00")]
+
+
+def test_requests_go_to_the_table_they_name(spark, land, scratch):
+    requests = _requests(spark).withColumn(
+        "target_table", F.when(F.col("run_id") == 5, F.lit("other")).otherwise(F.col("target_table"))
+    )
+    tables = {}
+
+    def resolve(connection, database, table):
+        return tables.setdefault(table, FolderTable(spark, f"{scratch}/{database}/{table}"))
+
+    batches.run_requests(spark, requests, land.objects, land.lines, schemas.RAW_JOB, resolve)
+    assert _ids(tables["t"]) == [1, 2, 3, 4]
+    assert _ids(tables["other"]) == [1, 2, 3]
