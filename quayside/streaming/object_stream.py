@@ -83,15 +83,17 @@ def start_object_loads(
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         batch = batch.persist()
-        # A micro-batch names few objects (bounded by the files per trigger), so
-        # their keys go to the scan as an IN filter that can skip row groups.
-        named = [r["object_key"] for r in batch.select("object_key").distinct().collect()]
-        mine = lines.filter(F.col("object_key").isin(named))
-        outcomes = batches.run_loads(spark, arrivals_as_loads(batch, job, at), mine, target, job)
-        refused = outcomes.filter(F.col("status") != batches.LOADED).select("object_key", "reason").collect()
-        for row in refused:
-            log.warning("batch %s: %s refused (%s)", batch_id, row["object_key"], row["reason"])
-        batch.unpersist()
+        try:
+            # A micro-batch names few objects (bounded by the files per trigger),
+            # so their keys go to the scan as an IN filter that can skip row groups.
+            named = [r["object_key"] for r in batch.select("object_key").distinct().collect()]
+            mine = lines.filter(F.col("object_key").isin(named))
+            outcomes = batches.run_loads(spark, arrivals_as_loads(batch, job, at), mine, target, job)
+            refused = outcomes.filter(F.col("status") != batches.LOADED).select("object_key", "reason").collect()
+            for row in refused:
+                log.warning("batch %s: %s refused (%s)", batch_id, row["object_key"], row["reason"])
+        finally:
+            batch.unpersist()
 
     writer = listing.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
