@@ -108,6 +108,31 @@ def approx_column_profile(df: DataFrame, relative_error: float = 0.015) -> DataF
     return wide.select(F.inline(cells))
 
 
+def raw_staging_mismatches(raw: DataFrame, staged: DataFrame, key: list[str] | None = None) -> DataFrame:
+    """Natural keys whose current raw counts differ from the staging table's latest load.
+
+    Both loads read the same objects, so where both accepted a line their
+    counts should agree. The current raw row of a key is its latest
+    (:func:`raw_latest_per_key`); the staging side is every distinct pair of
+    counts in the key's latest load (:func:`staging_latest_per_key`). Keys
+    compare NULL-equal; counts are compared NULL-equal as well.
+    """
+    key = key or schemas.NATURAL_KEY
+    counts = ["geographic_count", "economic_count"]
+    current = raw_latest_per_key(raw, key).select(*key, *[F.col(c).alias("raw_" + c) for c in counts])
+    latest = staging_latest_per_key(staged, key).select(*key, *counts).distinct()
+    latest = latest.select(*key, *[F.col(c).alias("staging_" + c) for c in counts])
+    cond = [current[k].eqNullSafe(latest[k]) for k in key]
+    differ = ~F.col("raw_geographic_count").eqNullSafe(F.col("staging_geographic_count")) | ~F.col(
+        "raw_economic_count"
+    ).eqNullSafe(F.col("staging_economic_count"))
+    return (
+        current.join(latest, cond, "inner")
+        .filter(differ)
+        .select(*[current[k] for k in key], *["raw_" + c for c in counts], *["staging_" + c for c in counts])
+    )
+
+
 def concat_composite_key(raw: DataFrame) -> DataFrame:
     return raw.select("record_id", area_year_label(F.col("area_code"), F.col("observation_year")).alias("area_year_combined"))
 
@@ -166,3 +191,20 @@ SELECT anzsic_code, area_code, observation_year, geographic_count, economic_coun
        area_code || '_' || CAST(observation_year AS VARCHAR) AS area_year_combined
 FROM raw_units
 """
+
+RAW_STAGING_MISMATCHES_SQL = """
+WITH r AS (
+  SELECT * FROM raw_units
+  QUALIFY row_number() OVER (PARTITION BY anzsic_code, area_code, observation_year ORDER BY record_id DESC) = 1),
+s AS (
+  SELECT DISTINCT anzsic_code, area_code, observation_year, geographic_count, economic_count FROM staged_units
+  QUALIFY ingestion_timestamp IS NOT DISTINCT FROM
+          max(ingestion_timestamp) OVER (PARTITION BY anzsic_code, area_code, observation_year))
+SELECT r.anzsic_code, r.area_code, r.observation_year,
+       r.geographic_count AS raw_geographic_count, r.economic_count AS raw_economic_count,
+       s.geographic_count AS staging_geographic_count, s.economic_count AS staging_economic_count
+FROM r JOIN s
+  ON r.anzsic_code IS NOT DISTINCT FROM s.anzsic_code AND r.area_code IS NOT DISTINCT FROM s.area_code
+ AND r.observation_year IS NOT DISTINCT FROM s.observation_year
+WHERE r.geographic_count IS DISTINCT FROM s.geographic_count OR r.economic_count IS DISTINCT FROM s.economic_count
+"""

@@ -206,6 +206,10 @@ def staging_latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
     return tables.staging_latest_per_key(read_table(spark, folder, "staged_units"))
 
 
+def raw_staging_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.raw_staging_mismatches(read_table(spark, folder, "raw_units"), read_table(spark, folder, "staged_units"))
+
+
 def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return tables.approx_column_profile(read_table(spark, folder, "staged_units"))
 

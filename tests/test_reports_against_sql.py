@@ -17,6 +17,7 @@ CASES = [
     (reports.staging_latest_per_key, tables.STAGING_LATEST_PER_KEY_SQL),
     (reports.concat_composite_key, tables.CONCAT_COMPOSITE_KEY_SQL),
     (reports.select_target_order, tables.SELECT_TARGET_ORDER_SQL),
+    (reports.raw_staging_mismatches, tables.RAW_STAGING_MISMATCHES_SQL),
     (reports.text_hygiene_report, audits.TEXT_HYGIENE_REPORT_SQL),
     (reports.header_mismatch_objects, audits.HEADER_MISMATCH_OBJECTS_SQL),
 ]
