@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.session import checkpoint_root
+from quayside.session import materialize
 
 _LOCAL_BITS = (1 << 33) - 1
 _PART = "_dense_part"
@@ -34,13 +34,11 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
 
 def _ranged(df: DataFrame, order: list[Column | str], num_partitions: int | None) -> DataFrame:
     n = _partitions(df, num_partitions)
-    checkpoint_root(df.sparkSession)
-    return (
+    return materialize(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_BITS)))
-        .checkpoint(eager=True)
     )
 
 

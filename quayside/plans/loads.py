@@ -27,6 +27,7 @@ from quayside import schemas
 from quayside.functions import csv_fields as cf
 from quayside.functions.values import load_time_literal
 from quayside.operators import columns, keys
+from quayside.session import materialize
 from quayside.sinks.folder import DATA, FolderTable, LoadRejected
 from quayside.sources import landing
 from quayside.sources.tables import Landing
@@ -203,7 +204,7 @@ def raw_upsert_natural_key(
     at = at if at is not None else dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     obj = _require(land, uri)
     parsed = landing.strict_rows(_object_data(land, obj), keep=["object_key", "line_no"], code_limit=schemas.CODE_LENGTH)
-    parsed = parsed.checkpoint(eager=True)
+    parsed = materialize(parsed)
     bad = _raw_reason(parsed)
     if bad is not None:
         raise LoadRejected(bad[0], f"{uri} line {bad[1]}")
@@ -260,7 +261,7 @@ def raw_ingest_with_quarantine(
     parsed = landing.strict_rows(
         landing.data_lines(lines), keep=["object_key", "line_no", "line"], code_limit=schemas.CODE_LENGTH
     )
-    parsed = parsed.checkpoint(eager=True)
+    parsed = materialize(parsed)
     accepted = parsed.filter(F.col("refusal").isNull()).drop("line")
     refused = parsed.filter(F.col("refusal").isNotNull()).select(
         "object_key", "line_no", "line", F.col("refusal").alias("reason")

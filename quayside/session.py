@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -31,3 +31,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path for one run's scratch output."""
     return f"{checkpoint_root(spark).rstrip('/')}/quayside/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed (eagerly) to the shared checkpoint folder.
+
+    The returned DataFrame reads the written rows: its lineage is cut, two
+    jobs reading it see the same rows, and a lost executor costs no
+    recomputation of the plan behind it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

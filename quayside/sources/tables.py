@@ -6,14 +6,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.operators.sizing import spread
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored objects' lines."""
-    return read_table(spark, folder, "landing_lines")
+    """The stored objects' lines, spread over the cores when the files give fewer splits."""
+    return spread(read_table(spark, folder, "landing_lines"))
 
 
 @dataclass

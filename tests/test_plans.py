@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from quayside.operators import keys
+from quayside.operators import columns, keys
 from quayside.plans import reports
 from quayside.sources import landing
 
@@ -32,7 +32,9 @@ def test_no_python_in_plans(spark, sf001, query):
 
 
 def test_staging_rows_add_no_shuffle(spark, sf001):
-    text = plan(reports.staging_rows(spark, sf001))
+    lines = spark.read.parquet(f"{sf001}/landing_lines.parquet")
+    one = landing.object_lines(lines, reports.FULL_EXPORT_KEY)
+    text = plan(columns.staging_rows(landing.scan_csv_schema(one), reports.DEFAULT_LOAD_TIME))
     assert not re.search(r"Exchange (hashpartitioning|rangepartitioning|RoundRobin|SinglePartition)", text)
     assert "EqualTo(object_key,exports/unit-counts/full/" in text
 
