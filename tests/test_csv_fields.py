@@ -11,7 +11,8 @@ from tests import csv_rules as rules
 
 HEADER = "anzsic06,Area,year,geo_count,ec_count"
 
-# Each case: data line, lenient row, strict row or the strict refusal.
+# Made-up lines, many deliberately malformed. Each case: data line, lenient row,
+# strict row or the strict refusal.
 CASES = [
     ("A,A100100,2024,96,130", ["A", "A100100", 2024, 96, 130], ["A", "A100100", 2024, 96, 130]),
     ("A,,2024,1,2", ["A", None, 2024, 1, 2], ["A", None, 2024, 1, 2]),

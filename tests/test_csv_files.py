@@ -10,6 +10,7 @@ from quayside.sources import csv_files, landing
 def test_file_lines_follow_file_order(spark, scratch):
     root = os.path.join(scratch, "bucket")
     os.makedirs(os.path.join(root, "in"))
+    # made-up objects for the test
     contents = {
         "in/a.csv": ["anzsic06,Area,year,geo_count,ec_count"] + [f"A{i},R{i},2024,{i},1" for i in range(5000)],
         "in/b.csv": ["anzsic06,Area,year,geo_count,ec_count", 'B,"R,1",2023,1,2'],

@@ -11,6 +11,7 @@ from quayside.sinks.folder import FolderTable, LoadRejected
 from quayside.sources.landing import ObjectNotFound
 from quayside.sources.tables import Landing
 
+# A made-up bucket with made-up objects, including malformed ones, for these tests.
 BUCKET = "bucket-a"
 HEADER = "anzsic06,Area,year,geo_count,ec_count"
 OBJECTS = {
