@@ -27,6 +27,7 @@ from quayside import schemas
 from quayside.functions import csv_fields as cf
 from quayside.functions.values import load_time_literal
 from quayside.operators import columns, keys
+from quayside.operators.sizing import broadcast_if_small
 from quayside.session import materialize
 from quayside.sinks.folder import DATA, FolderTable, LoadRejected
 from quayside.sources import landing
@@ -179,7 +180,8 @@ def staging_merge_by_natural_key(
     parsed, rows, count = _staging_batch(land, uri, at)
     try:
         current = target.read(schema=schemas.STAGING)
-        new_keys = rows.filter(_full_key(rows, key)).select(*key).distinct()
+        # the object's keys are the small side: the table streams past them
+        new_keys = broadcast_if_small(rows.filter(_full_key(rows, key)).select(*key).distinct())
         kept = current.join(new_keys, key, "left_anti")
         merged = kept.unionByName(rows)
         target.overwrite(merged, tag="merge")
@@ -217,9 +219,11 @@ def raw_upsert_natural_key(
         .select(*key, "_last.line_no", "_last.geographic_count", "_last.economic_count")
     )
     current = target.read(schema=schemas.RAW)
-    matched = current.select(*key).filter(_full_key(current, key)).distinct().join(last.select(*key), key, "left_semi")
+    # one row per key of the object: the small side of both joins with the table
+    last = broadcast_if_small(last)
+    matched = current.join(last.select(*key), key, "left_semi").select(*key).distinct()
     stamp = load_time_literal(at)
-    updates = last.join(matched, key, "left_semi")
+    updates = broadcast_if_small(last.join(matched, key, "left_semi"))
     updated = (
         current.alias("c")
         .join(updates.alias("u"), key, "left")
