@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside import schemas
 from quayside.functions.values import area_year_label
+from quayside.operators.keys import dense_index
 from quayside.operators.sizing import broadcast_if_small
 
 
@@ -133,6 +134,38 @@ def raw_staging_mismatches(raw: DataFrame, staged: DataFrame, key: list[str] | N
     )
 
 
+def raw_key_gaps(raw: DataFrame, key: str = "record_id") -> DataFrame:
+    """Ranges of keys missing between the smallest and largest key of the raw table.
+
+    Keys are handed out densely, so a gap is where a refused or rolled-back
+    load used up keys. A gap starts after a present key whose successor is
+    absent and ends before a present key whose predecessor is absent; the
+    k-th start and the k-th end in key order bound the k-th gap. Both sides are
+    anti joins on the key column and the pairing uses the distributed dense
+    index, so no step orders the whole table in one task.
+    """
+    ids = raw.select(F.col(key).alias("id")).filter(F.col("id").isNotNull()).distinct()
+    top = ids.agg(F.max("id")).first()[0]
+    if top is None:
+        return raw.sparkSession.createDataFrame([], "first_missing long, last_missing long, missing long")
+    starts = (
+        ids.filter(F.col("id") < top)
+        .select((F.col("id") + 1).alias("first_missing"))
+        .join(ids, F.col("first_missing") == F.col("id"), "left_anti")
+    )
+    bottom = ids.agg(F.min("id")).first()[0]
+    ends = (
+        ids.filter(F.col("id") > bottom)
+        .select((F.col("id") - 1).alias("last_missing"))
+        .join(ids, F.col("last_missing") == F.col("id"), "left_anti")
+    )
+    starts = dense_index(starts, ["first_missing"], "_k")
+    ends = dense_index(ends, ["last_missing"], "_k")
+    return starts.join(ends, "_k").select(
+        "first_missing", "last_missing", (F.col("last_missing") - F.col("first_missing") + 1).alias("missing")
+    )
+
+
 def concat_composite_key(raw: DataFrame) -> DataFrame:
     return raw.select("record_id", area_year_label(F.col("area_code"), F.col("observation_year")).alias("area_year_combined"))
 
@@ -208,3 +241,10 @@ FROM r JOIN s
  AND r.observation_year IS NOT DISTINCT FROM s.observation_year
 WHERE r.geographic_count IS DISTINCT FROM s.geographic_count OR r.economic_count IS DISTINCT FROM s.economic_count
 """
+
+RAW_KEY_GAPS_SQL = """
+WITH ids AS (SELECT DISTINCT record_id AS id FROM raw_units WHERE record_id IS NOT NULL),
+     nxt AS (SELECT id, lead(id) OVER (ORDER BY id) AS next_id FROM ids)
+SELECT id + 1 AS first_missing, next_id - 1 AS last_missing, next_id - id - 1 AS missing
+FROM nxt WHERE next_id > id + 1
+"""

@@ -210,6 +210,10 @@ def raw_staging_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     return tables.raw_staging_mismatches(read_table(spark, folder, "raw_units"), read_table(spark, folder, "staged_units"))
 
 
+def raw_key_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.raw_key_gaps(read_table(spark, folder, "raw_units"))
+
+
 def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return tables.approx_column_profile(read_table(spark, folder, "staged_units"))
 

@@ -38,3 +38,12 @@ def test_next_key_of_empty_and_filled_tables(spark):
     empty = spark.createDataFrame([], "record_id long")
     assert keys.next_key(empty) == 1
     assert keys.next_key(spark.range(5).select(F.col("id").alias("record_id"))) == 5
+
+
+def test_key_gaps(spark):
+    from quayside.operators import tables
+
+    ids = [3, 4, 5, 9, 10, 11, 1_000_000, 1_000_002, 1_000_002]
+    raw = spark.createDataFrame([(i,) for i in ids], "record_id long")
+    got = sorted(tuple(r) for r in tables.raw_key_gaps(raw).collect())
+    assert got == [(6, 8, 3), (12, 999_999, 999_988), (1_000_001, 1_000_001, 1)]

@@ -18,6 +18,7 @@ CASES = [
     (reports.concat_composite_key, tables.CONCAT_COMPOSITE_KEY_SQL),
     (reports.select_target_order, tables.SELECT_TARGET_ORDER_SQL),
     (reports.raw_staging_mismatches, tables.RAW_STAGING_MISMATCHES_SQL),
+    (reports.raw_key_gaps, tables.RAW_KEY_GAPS_SQL),
     (reports.text_hygiene_report, audits.TEXT_HYGIENE_REPORT_SQL),
     (reports.header_mismatch_objects, audits.HEADER_MISMATCH_OBJECTS_SQL),
 ]
