@@ -12,20 +12,17 @@ out by the hash of the pair, so that no task has to hold all of them.
 
 from __future__ import annotations
 
-import io
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.llm.hash_arrays import bucket_of, load, new_folder, save, summed
 from quayside.llm.text_arrays import LOWER_ASCII, RollingHash, mix, text_chunks, word_spans
-from quayside.session import materialize, work_folder
+from quayside.session import materialize
 
 END, BEGIN = np.uint64(0x454E44), np.uint64(0x424547494E)  # no word's hash but by chance
 FLUSH_ROWS = 2_000_000
@@ -45,11 +42,6 @@ def tokens_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return tokens, before, ends
 
 
-def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """Buckets of equal ranges of keys, in the order of the keys."""
-    return ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-
-
 def pair_keys(before: np.ndarray, tokens: np.ndarray, hot: np.ndarray) -> np.ndarray:
     """A key for each pair. Its highest bits are those of the first word, unless that word is hot."""
     keys = mix(before * np.uint64(0x9FB21C651E98DF25) + tokens)
@@ -58,15 +50,6 @@ def pair_keys(before: np.ndarray, tokens: np.ndarray, hot: np.ndarray) -> np.nda
     return np.where(cold, before >> _HEAD << _HEAD | keys >> np.uint64(20), keys)
 
 
-def _summed(keys: np.ndarray, sums: np.ndarray, *kept: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct keys in order, with the sums of their rows and any of their values of ``kept``."""
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
-    sums = np.add.reduceat(sums[order], first, axis=0) if len(keys) else sums
-    return keys[first], sums, *(x[order[first]] for x in kept)
-
-
 _DEALT = "bucket int, keys binary, others binary, numbers binary"
 _ARROW = pa.schema([("bucket", pa.int32()), *((name, pa.binary()) for name in ("keys", "others", "numbers"))])
 
@@ -87,26 +70,6 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> tuple[int, np.ndarray, np.nd
     return buckets[0], np.frombuffer(b"".join(keys), np.uint64), np.frombuffer(b"".join(others), np.uint64), b"".join(numbers)
 
 
-def _save(folder: str, name: str, array: np.ndarray) -> None:
-    """Writes an array under a name of its own first, so that a task that is run twice leaves one whole file."""
-    system, path = fs.FileSystem.from_uri(folder)
-    system.create_dir(path, recursive=True)
-    own = f"{path}/{uuid.uuid4().hex}"
-    with system.open_output_stream(own) as out:
-        np.save(out, array)
-    system.move(own, f"{path}/{name}.npy")
-
-
-@lru_cache(maxsize=4096)
-def _load(folder: str, name: str) -> np.ndarray:
-    """A stored array, mapped into memory; from a store without local paths it is read instead."""
-    system, path = fs.FileSystem.from_uri(folder)
-    if isinstance(system, fs.LocalFileSystem):
-        return np.load(f"{path}/{name}.npy", mmap_mode="r")
-    with system.open_input_stream(f"{path}/{name}.npy") as stored:
-        return np.load(io.BytesIO(stored.read()))
-
-
 # Numbers kept for each word: how often it occurs, how many different words stand before
 # it, and how many stand behind it exactly once, exactly twice, and more often.
 WORD_NUMBERS = 5
@@ -146,11 +109,11 @@ class NgramModel:
         at = bucket_of(keys, self.buckets)
         for bucket in np.unique(at):
             begin, end = np.searchsorted(at, [bucket, bucket + 1])
-            known = _load(self.folder, f"{kind}-keys-{bucket}")
+            known = load(self.folder, f"{kind}-keys-{bucket}")
             if len(known):
                 place = np.minimum(np.searchsorted(known, keys[begin:end]), len(known) - 1)
                 same = known[place] == keys[begin:end]
-                numbers = _load(self.folder, f"{kind}-numbers-{bucket}")
+                numbers = load(self.folder, f"{kind}-numbers-{bucket}")
                 found[begin:end][same] = numbers[place[same]].reshape(-1, width)
         return found
 
@@ -201,8 +164,7 @@ def train(docs: DataFrame, folder: str | None = None) -> NgramModel:
     Null texts count as empty ones; an empty table gives a model that knows no word.
     """
     spark = docs.sparkSession
-    folder = folder or work_folder(spark, "ngrams")
-    folder = folder if "://" in folder else "file://" + folder.removeprefix("file:")
+    folder = folder or new_folder(spark, "ngrams")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     none = np.zeros(0, np.uint64)
     texts = docs.select("text")
@@ -223,7 +185,7 @@ def train(docs: DataFrame, folder: str | None = None) -> NgramModel:
 
     def merged_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, words, _, counts = _gathered(batches)
-        words, counts = _summed(words, np.frombuffer(counts, np.int64))
+        words, counts = summed(words, np.frombuffer(counts, np.int64))
         hot = words[4 * counts > counts.sum()]
         row = {"bucket": bucket, "keys": words.tobytes(), "others": hot.tobytes(), "numbers": counts.tobytes()}
         yield pa.RecordBatch.from_pylist([row], _ARROW)
@@ -235,7 +197,7 @@ def train(docs: DataFrame, folder: str | None = None) -> NgramModel:
     def pairs_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def summarise(tokens: np.ndarray, before: np.ndarray) -> pa.RecordBatch:
             keys = pair_keys(before, tokens, hot)
-            keys, counts, before, tokens = _summed(keys, np.ones(len(keys), np.int64), before, tokens)
+            keys, counts, before, tokens = summed(keys, np.ones(len(keys), np.int64), before, tokens)
             return _deal(buckets, keys, before, tokens, counts.astype(np.uint32))
 
         return _of_chunks(batches, summarise)
@@ -244,14 +206,14 @@ def train(docs: DataFrame, folder: str | None = None) -> NgramModel:
         """Stores a bucket's pairs, and passes on what they say about their words."""
         bucket, before, tokens, counts = _gathered(batches)
         counts = np.frombuffer(counts, np.uint32).astype(np.int64)
-        keys, counts, before, tokens = _summed(pair_keys(before, tokens, hot), counts, before, tokens)
-        _save(folder, f"pairs-keys-{bucket}", keys)
-        _save(folder, f"pairs-numbers-{bucket}", counts.astype(np.min_scalar_type(max(counts, default=0))))
+        keys, counts, before, tokens = summed(pair_keys(before, tokens, hot), counts, before, tokens)
+        save(folder, f"pairs-keys-{bucket}", keys)
+        save(folder, f"pairs-numbers-{bucket}", counts.astype(np.min_scalar_type(max(counts, default=0))))
         numbers = np.zeros((2 * len(keys) + 1, WORD_NUMBERS), np.int32)
         numbers[: len(keys), 2:] = np.stack([counts == 1, counts == 2, counts >= 3], axis=1)
         numbers[len(keys) : -1, 1] = 1
         numbers[-1, :4] = [(counts == k).sum() for k in range(1, 5)]
-        words, numbers = _summed(np.concatenate([before, tokens, [_PAIR_TOTALS]]), numbers)
+        words, numbers = summed(np.concatenate([before, tokens, [_PAIR_TOTALS]]), numbers)
         yield _deal(buckets, words, words, none, numbers.astype(np.int64))
 
     def stored_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -262,11 +224,11 @@ def train(docs: DataFrame, folder: str | None = None) -> NgramModel:
             found = np.frombuffer(row["numbers"], np.int64).reshape(len(words[-1]), -1) if row["keys"] else np.zeros((0, 1), np.int64)
             numbers.append(np.pad(found, ((0, 0), (0, WORD_NUMBERS - found.shape[1]))))
             bucket = row["bucket"]
-        words, numbers = _summed(np.concatenate(words), np.concatenate(numbers))
+        words, numbers = summed(np.concatenate(words), np.concatenate(numbers))
         of_pairs = numbers[words == _PAIR_TOTALS, :4].sum(axis=0)
         words, numbers = words[words != _PAIR_TOTALS], numbers[words != _PAIR_TOTALS]
-        _save(folder, f"words-keys-{bucket}", words)
-        _save(folder, f"words-numbers-{bucket}", numbers)
+        save(folder, f"words-keys-{bucket}", words)
+        save(folder, f"words-numbers-{bucket}", numbers)
         counts, before = numbers[words != BEGIN, :2].T
         totals = [counts.sum(), len(counts), before.sum(), *((before == k).sum() for k in range(1, 5)), *of_pairs]
         yield pa.RecordBatch.from_arrays([pa.array([[int(x) for x in totals]])], ["totals"])

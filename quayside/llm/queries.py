@@ -13,6 +13,7 @@ from quayside.llm import (
     ngram_model,
     pieces,
     pseudonyms,
+    repeats,
     sharding,
     simhash,
 )
@@ -52,6 +53,11 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document is left without the 100-byte strings that occur earlier."""
+    return repeats.without_repeats(_table(spark, sf_dir, "documents")).drop("kept")
+
+
 def document_pseudonyms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents with personal data replaced by pseudonyms of the same format."""
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")

@@ -189,10 +189,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 3)
     """
     known = materialize(fingerprints(docs, shingle_words))
     group = component_of(near_links(known.select("fingerprint"), distance))
-    members = known.join(group, known.fingerprint == group.node, "left").select(
-        "doc_id", "fingerprint", F.coalesce("low", "fingerprint").alias("root")
+    # The smallest id of each fingerprint first, so that no later step meets all copies of a text.
+    prints = known.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    prints = prints.join(group, prints.fingerprint == group.node, "left").select(
+        "fingerprint", "first", F.coalesce("low", "fingerprint").alias("root")
     )
-    smallest = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return members.join(smallest, "root").select(
+    smallest = prints.groupBy("root").agg(F.min("first").alias("component_id"))
+    return known.join(prints.join(smallest, "root").select("fingerprint", "component_id"), "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
