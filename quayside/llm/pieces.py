@@ -23,8 +23,10 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
+from quayside.llm.text_arrays import ranges
+
 SPACE = "▁"
-BATCH_CHARACTERS = 4 << 20
+BATCH_CHARACTERS = 2 << 20
 KNOWN_WORDS = 500_000
 RECENT_PAIRS = 1 << 20
 
@@ -57,13 +59,18 @@ class Vocabulary:
         self.order = sorted(self.ids)
         self.number = np.array([self.ids[piece] for piece in self.order], np.int64)
         self.length = np.array([len(piece) for piece in self.order], np.int64)
-        self.letters = [set(piece) for piece in self.order]
+        self.codes = np.zeros((len(self.order), self.longest), np.uint32)
+        for k, piece in enumerate(self.order):
+            self.codes[k, : len(piece)] = [*map(ord, piece)]
         self.text = {k: piece for piece, k in self.ids.items()}
-        self.decoded = [b""] * len(ids)
+        decoded = [b""] * len(ids)
         for piece, k in self.ids.items():
-            self.decoded[k] = piece.replace(SPACE, " ").encode()
+            decoded[k] = piece.replace(SPACE, " ").encode()
         for byte, k in self.bytes.items():
-            self.decoded[k] = bytes([byte])
+            decoded[k] = bytes([byte])
+        self._decoded = np.frombuffer(b"".join(decoded), np.uint8)
+        self._decoded_size = np.array([*map(len, decoded)], np.int64)
+        self._decoded_begin = np.cumsum(self._decoded_size) - self._decoded_size
         self._fits: dict[int, bool] = {}
         self._recent = np.full((2, RECENT_PAIRS), -1, np.int64)
         self._forget()
@@ -100,6 +107,8 @@ class Vocabulary:
     def occurrences(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, end and id of every piece at every place in a text of code points."""
         # The first characters of each suffix, as few numbers as hold them; 0 stands for the text's end.
+        if not len(codes):
+            return np.zeros((3, 0), np.int64)
         alphabet, letters = np.unique(codes, return_inverse=True)
         bits = int(len(alphabet)).bit_length()
         each = 63 // bits
@@ -112,28 +121,27 @@ class Vocabulary:
         suffixes = np.lexsort(keys[::-1])
         keys = [key[suffixes] for key in keys]
 
-        number = {c: k + 1 for k, c in enumerate(map(chr, alphabet.tolist()))}
-        here = [k for k, piece in enumerate(self.order) if number.keys() >= self.letters[k]]
-        heads = np.zeros(len(here), np.int64)
-        for k in range(each):
-            heads = heads << bits | [number[self.order[n][k]] if k < self.length[n] else 0 for n in here]
-        here = np.array(here, np.int64)
-        free = (1 << bits * np.maximum(each - self.length[here], 0)) - 1
-        begin, end = np.searchsorted(keys[0], heads), np.searchsorted(keys[0], heads + free, side="right")
+        # The pieces in the same form; those with a character that the text lacks can't occur.
+        letters = np.minimum(np.searchsorted(alphabet, self.codes), len(alphabet) - 1)
+        lacking = (alphabet[letters] != self.codes) & (self.codes > 0)
+        here = np.flatnonzero(~lacking.any(axis=1))
+        letters = np.where(self.codes[here] > 0, letters[here] + 1, 0)
+        letters = np.pad(letters, ((0, 0), (0, each * len(keys) - self.longest)))
+        heads = np.zeros((len(keys), len(here)), np.int64)
+        for k in range(letters.shape[1]):
+            heads[k // each] = heads[k // each] << bits | letters[:, k]
+        open_bits = bits * np.clip(each * np.arange(1, len(keys) + 1)[:, None] - self.length[here], 0, each)
+        tops = heads | (1 << open_bits) - 1
+        begin, end = np.searchsorted(keys[0], heads[0]), np.searchsorted(keys[0], tops[0], side="right")
         for at in np.flatnonzero((self.length[here] > each) & (begin < end)).tolist():
-            piece = self.order[here[at]]
-            for key, k in zip(keys[1:], range(each, len(piece), each), strict=False):
-                part = [number[c] for c in piece[k : k + each]]
-                head = 0
-                for c in part:
-                    head = head << bits | c
-                head <<= bits * (each - len(part))
-                same = key[begin[at] : end[at]]
-                top = head + (1 << bits * (each - len(part))) - 1
-                begin[at], end[at] = begin[at] + np.searchsorted(same, head), begin[at] + np.searchsorted(same, top, side="right")
+            first, last = int(begin[at]), int(end[at])
+            for key, head, top in zip(keys[1:], heads[1:, at], tops[1:, at], strict=True):
+                same = key[first:last]
+                first, last = first + int(np.searchsorted(same, head)), first + int(np.searchsorted(same, top, side="right"))
+            begin[at], end[at] = first, last
         count = end - begin
         which = np.repeat(np.arange(len(count)), count)
-        starts = suffixes[np.arange(len(which)) - np.repeat(np.cumsum(count) - count, count) + begin[which]]
+        starts = suffixes[ranges(begin, count)]
         which = here[which]
         return starts, starts + self.length[which], self.number[which]
 
@@ -155,6 +163,7 @@ class Vocabulary:
 
         # All words are relaxed at once, by the distance of the edges' ends from the words' starts.
         distance = ends - begins[word_of[starts]]
+        distance = distance.astype(np.min_scalar_type(sizes.max(initial=0) + 1))
         order = np.argsort(distance, kind="stable")
         starts, ends, ids = starts[order], ends[order], ids[order]
         last = np.full(len(codes) + 1, -1, np.int64)  # the piece that ends before each position
@@ -207,13 +216,16 @@ class Vocabulary:
         begins = np.cumsum(sizes) - sizes
         each = sizes[said]
         ends = np.cumsum(each)
-        places = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - each - begins[said], each)
-        return ids[places], np.r_[0, ends][np.r_[0, np.cumsum(counts)]] if len(ends) else np.zeros(len(texts) + 1, np.int64)
+        return ids[ranges(begins[said], each)], np.r_[0, ends][np.r_[0, np.cumsum(counts)]] if len(ends) else np.zeros(len(texts) + 1, np.int64)
+
+    def decode_bytes(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
+        """The bytes that all ids stand for, and where each id's begin and end."""
+        sizes = self._decoded_size[ids]
+        return self._decoded[ranges(self._decoded_begin[ids], sizes)].tobytes(), np.r_[0, np.cumsum(sizes)]
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray | list[int]) -> str:
         """The text that ids stand for, without the space that encoding puts in front."""
-        text = b"".join([self.decoded[k] for k in ids]).decode(errors="replace")
-        return text.removeprefix(" ")
+        return self.decode_bytes(np.asarray(ids, np.int64))[0].decode(errors="replace").removeprefix(" ")
 
 
 # Words with the spaces before them; a new line is a word of its own.
@@ -230,40 +242,43 @@ def vocabulary_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def _batches_of(texts: list[str | None]) -> Iterator[tuple[int, int]]:
+def _batches_of(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
     """Ranges of texts with BATCH_CHARACTERS at most, or one longer text."""
-    begin = size = 0
-    for k, text in enumerate(texts):
-        if k > begin and size + len(text or "") > BATCH_CHARACTERS:
-            yield begin, k
-            begin, size = k, 0
-        size += len(text or "")
-    if begin < len(texts):
-        yield begin, len(texts)
+    ends, begin = np.cumsum(sizes), 0
+    while begin < len(sizes):
+        fit = int(np.searchsorted(ends, ends[begin] - sizes[begin] + BATCH_CHARACTERS, side="right"))
+        yield begin, max(fit, begin + 1)
+        begin = max(fit, begin + 1)
 
 
 def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
-    """``docs`` with ``ids``, the pieces of ``text``, and ``n_ids``, their number.
+    """``docs`` with ``ids``, the pieces of ``text``, ``n_ids``, their number, and ``restored``.
 
-    ``model_file`` is read by each worker and must be there on all of them. Null texts
-    have null ids, empty texts none. Columns that already have these names are replaced.
+    ``restored`` tells whether decoding the ids gives exactly the text back, as it does
+    unless the text has the character that stands for a space in pieces. ``model_file``
+    is read by each worker and must be there on all of them. Null texts have nulls in all
+    three, empty texts no ids. Columns that already have these names are replaced.
     """
-    rows = docs.drop("ids", "n_ids")
-    schema = rows.selectExpr("*", "cast(null AS array<int>) AS ids", "cast(null AS int) AS n_ids").schema
-    names = [*rows.columns, "ids", "n_ids"]
+    rows = docs.drop("ids", "n_ids", "restored")
+    added = {"ids": "array<int>", "n_ids": "int", "restored": "boolean"}
+    schema = rows.selectExpr("*", *(f"cast(null AS {kind}) AS {name}" for name, kind in added.items())).schema
+    names = [*rows.columns, *added]
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(model_file)
         for batch in batches:
-            texts = batch.column(batch.schema.get_field_index("text")).to_pylist()
-            for begin, end in _batches_of(texts):
-                part = texts[begin:end]
+            texts = batch.column(batch.schema.get_field_index("text"))
+            sizes = pa.compute.utf8_length(texts).fill_null(0).to_numpy(zero_copy_only=False)
+            for begin, end in _batches_of(sizes):
+                part = texts.slice(begin, end - begin).to_pylist()
                 ids, ends = vocabulary.encode([text or "" for text in part])
+                data, places = vocabulary.decode_bytes(ids)
+                places = places[ends].tolist()
+                same = [data[s + 1 : e] == (text or "").encode() for text, s, e in zip(part, places, places[1:], strict=False)]
                 missing = pa.array([text is None for text in part])
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
-                counts = pa.array(np.diff(ends), pa.int32())
-                none = lambda kind, missing=missing: pa.scalar(None, kind)
-                columns = [pa.compute.if_else(missing, none(x.type), x) for x in (lists, counts)]
+                columns = [lists, pa.array(np.diff(ends), pa.int32()), pa.array(same, pa.bool_())]
+                columns = [pa.compute.if_else(missing, pa.scalar(None, x.type), x) for x in columns]
                 yield pa.RecordBatch.from_arrays([*batch.slice(begin, end - begin).columns, *columns], names)
 
     return rows.mapInArrow(of_batches, schema)

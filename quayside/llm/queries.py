@@ -66,10 +66,8 @@ def document_pseudonyms(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The SentencePiece ids of all documents, and whether decoding them gives the text back."""
-    model = pieces.vocabulary_file()
-    encoded = pieces.encode_documents(_table(spark, sf_dir, "documents").select("doc_id", "text"), model)
-    decoded = pieces.decode_documents(encoded, model)
-    return decoded.select("doc_id", "ids", "n_ids", F.col("decoded").eqNullSafe(F.col("text")).alias("restored"))
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    return pieces.encode_documents(docs, pieces.vocabulary_file()).drop("text")
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

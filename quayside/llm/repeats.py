@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.hash_arrays import bucket_of, load, new_folder, save, summed
-from quayside.llm.text_arrays import RollingHash, text_chunks
+from quayside.llm.text_arrays import RollingHash, ranges, text_chunks
 
 LENGTH = 100
 GRAM = 12  # bytes under the rolling hash that begins phrases
@@ -77,12 +77,6 @@ def _phrases(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[Rollin
     return hashes, starts, texts, hashes.spans(starts, starts + size)
 
 
-def _ranges(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """All positions of several ranges, behind each other."""
-    ends = np.cumsum(sizes)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins - ends + sizes, sizes)
-
-
 def _repeats(order: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Marks what has an equal hash at a smaller ``order``."""
     by = np.lexsort((order, hashes))
@@ -119,7 +113,7 @@ def _compare(places: np.ndarray, data: np.ndarray, length: int) -> Iterator[np.n
     several = count[at] > 1
     places, begins, begin = places[several], begins[several], begin[several]
     sizes = np.clip(places["size"] - length + 1, 0, places["left"] + 1)
-    starts, within = _ranges(begins, sizes), _ranges(np.zeros(len(sizes), np.int64), sizes)
+    starts, within = ranges(begins, sizes), ranges(np.zeros(len(sizes), np.int64), sizes)
     docs, at = np.repeat(places["doc"], sizes), np.repeat(begin, sizes) + within
     order = _order(docs, at)
     found = _repeats(order, hashes.spans(starts, starts + length))
@@ -191,7 +185,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             out = [row(int(starts[0]) % buckets if len(starts) else 0, b"", b"", spans.tobytes())]
             for k, (s, e) in enumerate(zip(edges, edges[1:], strict=False)):
                 if e > s:
-                    out.append(row(k, places[s:e].tobytes(), data[_ranges(begins[s:e], places["size"][s:e])].tobytes()))
+                    out.append(row(k, places[s:e].tobytes(), data[ranges(begins[s:e], places["size"][s:e])].tobytes()))
             yield pa.RecordBatch.from_pylist(out, _DEALT)
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,7 +210,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             fit = ends[(ends > first) & (sizes[ends - 1] <= full)]
             last = int(fit[-1] if len(fit) else ends[np.searchsorted(ends, first, side="right")])
             some = places[first:last]
-            yield from map(of_spans, _compare(some, around[_ranges(begins[first:last], some["size"])], length))
+            yield from map(of_spans, _compare(some, around[ranges(begins[first:last], some["size"])], length))
             first = last
 
     def of_spans(spans: np.ndarray) -> pa.RecordBatch:
