@@ -93,7 +93,7 @@ def communication_matrix(sizes: DataFrame, room: list[int], seed: int) -> DataFr
     ``room`` has the shards' sizes; they add up to the blocks' sizes.
     """
     blocks = sizes.agg(F.array_sort(F.collect_list(F.struct("block", "size"))).alias("blocks"))
-    nodes = blocks.select("blocks", F.array(*map(F.lit, room)).cast("array<long>").alias("room"))
+    nodes = blocks.where(F.size("blocks") > 0).select("blocks", F.array(*map(F.lit, room)).cast("array<long>").alias("room"))
     size = lambda blocks: F.aggregate(blocks, F.lit(0).cast("long"), lambda total, x: total + x["size"])
     half = F.size("blocks") - F.floor(F.size("blocks") / 2).cast("int")
     begin = F.struct(
