@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from quayside import schemas
 from quayside.functions.values import area_year_label
 from quayside.operators.keys import dense_index
-from quayside.operators.sizing import broadcast_if_small
 
 
 def _distinct_with_null(col: str):
@@ -77,12 +76,11 @@ def raw_latest_per_key(raw: DataFrame, key: list[str] | None = None) -> DataFram
 def staging_latest_per_key(staged: DataFrame, key: list[str] | None = None) -> DataFrame:
     """Per natural key, every row of that key's latest load (NULL time is oldest)."""
     key = key or schemas.NATURAL_KEY
-    newest = staged.groupBy(*key).agg(F.max("ingestion_timestamp").alias("_newest"))
-    newest = broadcast_if_small(newest)
-    cond = [staged[k].eqNullSafe(newest[k]) for k in key]
+    newest = staged.groupBy(*[F.col(k).alias(f"_{k}") for k in key]).agg(F.max("ingestion_timestamp").alias("_newest"))
+    cond = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key]
     joined = staged.join(newest, cond, "inner")
     kept = joined.filter(F.col("ingestion_timestamp").eqNullSafe(F.col("_newest")))
-    return kept.select(*[staged[c] for c in staged.columns])
+    return kept.select(*staged.columns)
 
 
 def approx_column_profile(df: DataFrame, relative_error: float = 0.015) -> DataFrame:
@@ -110,9 +108,10 @@ def approx_column_profile(df: DataFrame, relative_error: float = 0.015) -> DataF
 
 
 def raw_staging_mismatches(raw: DataFrame, staged: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """Natural keys whose current raw counts differ from the staging table's latest load.
+    """Natural keys whose current raw counts differ from the staging table's latest load, or that one table lacks.
 
-    Both loads read the same objects, so where both accepted a line their
+    ``found_in`` tells whether the key is in ``both`` tables, only in ``raw`` or only
+    in ``staging``. Both loads read the same objects, so where both accepted a line their
     counts should agree. The current raw row of a key is its latest
     (:func:`raw_latest_per_key`); the staging side is every distinct pair of
     counts in the key's latest load (:func:`staging_latest_per_key`). Keys
@@ -120,17 +119,22 @@ def raw_staging_mismatches(raw: DataFrame, staged: DataFrame, key: list[str] | N
     """
     key = key or schemas.NATURAL_KEY
     counts = ["geographic_count", "economic_count"]
-    current = raw_latest_per_key(raw, key).select(*key, *[F.col(c).alias("raw_" + c) for c in counts])
+    current = raw_latest_per_key(raw, key).select(*key, F.lit(True).alias("in_raw"), *[F.col(c).alias("raw_" + c) for c in counts])
     latest = staging_latest_per_key(staged, key).select(*key, *counts).distinct()
-    latest = latest.select(*key, *[F.col(c).alias("staging_" + c) for c in counts])
+    latest = latest.select(*key, F.lit(True).alias("in_staging"), *[F.col(c).alias("staging_" + c) for c in counts])
     cond = [current[k].eqNullSafe(latest[k]) for k in key]
     differ = ~F.col("raw_geographic_count").eqNullSafe(F.col("staging_geographic_count")) | ~F.col(
         "raw_economic_count"
     ).eqNullSafe(F.col("staging_economic_count"))
     return (
-        current.join(latest, cond, "inner")
-        .filter(differ)
-        .select(*[current[k] for k in key], *["raw_" + c for c in counts], *["staging_" + c for c in counts])
+        current.join(latest, cond, "full")
+        .filter(differ | F.col("in_raw").isNull() | F.col("in_staging").isNull())
+        .select(
+            *[F.coalesce(current[k], latest[k]).alias(k) for k in key],
+            *["raw_" + c for c in counts],
+            *["staging_" + c for c in counts],
+            F.when(F.col("in_staging").isNull(), "raw").when(F.col("in_raw").isNull(), "staging").otherwise("both").alias("found_in"),
+        )
     )
 
 
@@ -230,16 +234,18 @@ WITH r AS (
   SELECT * FROM raw_units
   QUALIFY row_number() OVER (PARTITION BY anzsic_code, area_code, observation_year ORDER BY record_id DESC) = 1),
 s AS (
-  SELECT DISTINCT anzsic_code, area_code, observation_year, geographic_count, economic_count FROM staged_units
+  SELECT DISTINCT anzsic_code, area_code, observation_year, geographic_count, economic_count, 1 AS here FROM staged_units
   QUALIFY ingestion_timestamp IS NOT DISTINCT FROM
           max(ingestion_timestamp) OVER (PARTITION BY anzsic_code, area_code, observation_year))
-SELECT r.anzsic_code, r.area_code, r.observation_year,
-       r.geographic_count AS raw_geographic_count, r.economic_count AS raw_economic_count,
-       s.geographic_count AS staging_geographic_count, s.economic_count AS staging_economic_count
-FROM r JOIN s
+SELECT coalesce(r.anzsic_code, s.anzsic_code), coalesce(r.area_code, s.area_code),
+       coalesce(r.observation_year, s.observation_year), r.geographic_count AS raw_geographic_count, r.economic_count AS raw_economic_count,
+       s.geographic_count AS staging_geographic_count, s.economic_count AS staging_economic_count,
+       CASE WHEN s.here IS NULL THEN 'raw' WHEN r.record_id IS NULL THEN 'staging' ELSE 'both' END AS found_in
+FROM r FULL JOIN s
   ON r.anzsic_code IS NOT DISTINCT FROM s.anzsic_code AND r.area_code IS NOT DISTINCT FROM s.area_code
  AND r.observation_year IS NOT DISTINCT FROM s.observation_year
-WHERE r.geographic_count IS DISTINCT FROM s.geographic_count OR r.economic_count IS DISTINCT FROM s.economic_count
+WHERE s.here IS NULL OR r.record_id IS NULL
+   OR r.geographic_count IS DISTINCT FROM s.geographic_count OR r.economic_count IS DISTINCT FROM s.economic_count
 """
 
 RAW_KEY_GAPS_SQL = """

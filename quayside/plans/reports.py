@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quayside import schemas
 from quayside.functions.values import plain_decimal
-from quayside.operators import audits, columns, constraints, keys, tables
+from quayside.operators import audits, columns, constraints, history, keys, tables
 from quayside.sources import landing
 from quayside.sources.tables import Landing, read_lines, read_table
 
@@ -210,6 +210,14 @@ def raw_staging_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     return tables.raw_staging_mismatches(read_table(spark, folder, "raw_units"), read_table(spark, folder, "staged_units"))
 
 
+def unit_count_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    return history.unit_count_revisions(read_table(spark, folder, "raw_units"))
+
+
+def industry_year_trends(spark: SparkSession, folder: str) -> DataFrame:
+    return history.industry_year_trends(read_table(spark, folder, "raw_units"))
+
+
 def raw_key_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return tables.raw_key_gaps(read_table(spark, folder, "raw_units"))
 

@@ -115,8 +115,12 @@ class FolderTable:
         return any(kind == "base" for kind, *_ in self._loads())
 
     def published_tags(self) -> set[str]:
-        """Tags of the visible loads (a load's tag names what it loaded)."""
-        return {tag for _, _, tag, _ in self._visible() if tag}
+        """Tags of all finished loads (a load's tag names what it loaded).
+
+        Loads whose rows a newer base has replaced count too: they are done, and
+        a resumed run must not repeat them.
+        """
+        return {tag for _, _, tag, _ in self._loads() if tag}
 
     # -- create and read ----------------------------------------------------
 
@@ -140,14 +144,15 @@ class FolderTable:
 
     def _member_paths(self, member: str) -> list[str]:
         out = []
-        for _, _, _, name in self._visible():
+        # A new base replaces the data. Other members record what loads did, and last.
+        for _, _, _, name in self._visible() if member == DATA else self._loads():
             p = f"{self.path}/{name}/{member}"
             if self._files.exists(p):
                 out.append(p)
         return out
 
     def read(self, member: str = DATA, schema: StructType | None = None) -> DataFrame:
-        """The visible rows of ``member``."""
+        """The visible rows of ``member``; for members other than the data, those of all finished loads."""
         paths = self._member_paths(member)
         if schema is None:
             if not paths:
@@ -222,6 +227,8 @@ class FolderTable:
         expected: dict[str, int | None] | None = None,
     ) -> dict[str, int]:
         """Stage, check the landed row counts against ``expected``, publish."""
+        if kind == "base" and self.exists():
+            members = members | {DATA: _declared(members[DATA], self.schema())}
         staged = self.stage(members)
         try:
             for member, want in (expected or {}).items():
@@ -234,6 +241,14 @@ class FolderTable:
         return staged.rows
 
 
+def _declared(df: DataFrame, schema: StructType) -> DataFrame:
+    """``df`` with the key, lengths and defaults that ``schema`` declares for its columns."""
+    for column in schema:
+        if column.metadata and column.name in df.columns:
+            df = df.withMetadata(column.name, column.metadata)
+    return df
+
+
 def key_violations(incoming: DataFrame, existing: DataFrame, key: str) -> DataFrame:
     """Keys of ``incoming`` that are NULL, repeated, or already in ``existing``.
 

@@ -10,7 +10,7 @@ after the table's largest key, and refused objects are recorded with their
 reason in the target's ``outcome`` table and logged.
 
 Exactly-once: the stream's checkpoint records which listing files were
-consumed, and every published load is tagged with its object, so a
+consumed, and every published load is tagged with its object and arrival, so a
 micro-batch that is replayed after a stop skips the objects it had already
 published. The next raw key is always the largest key of the published
 table, which only changes by atomic publishes, so a restart never reuses or
@@ -44,11 +44,15 @@ LISTING = StructType(
 
 
 def listing_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
-    """Listing rows as a stream, file by file in the order the files arrived."""
+    """Listing rows as a stream, file by file in the order the files arrived.
+
+    Files count however old they are; by default the source skips those that are
+    a week older than the newest.
+    """
     return (
         spark.readStream.schema(LISTING)
         .option("maxFilesPerTrigger", files_per_trigger)
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", "1000000d")
         .parquet(folder)
     )
 
@@ -56,7 +60,7 @@ def listing_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1)
 def arrivals_as_loads(batch: DataFrame, job: str, at: dt.datetime) -> DataFrame:
     """A micro-batch of listing rows as batch loads, in order of arrival then key."""
     return batch.select(
-        F.xxhash64("object_key").alias("load_id"),
+        F.xxhash64("object_key", "arrived_at").alias("load_id"),  # an object that arrives again is loaded again
         F.lit(job).alias("job"),
         "object_key",
         load_time_literal(at).alias("load_time"),

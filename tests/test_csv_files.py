@@ -24,8 +24,21 @@ def test_file_lines_follow_file_order(spark, scratch):
         got = {}
         for r in lines.orderBy("line_no").collect():
             got.setdefault(r["object_key"], []).append(r["line"])
-        assert got == contents
+        assert got == {key: [f"{line}\r" for line in lines] for key, lines in contents.items()}
         rows = landing.lenient_rows(landing.data_lines(lines), keep=["object_key"])
         assert rows.filter(F.col("object_key") == "in/b.csv").first()["Area"] == "R,1"
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_carriage_returns_in_quotes_and_empty_files(spark, scratch):
+    folder = os.path.join(scratch, "odd")
+    os.makedirs(folder)
+    # made-up objects for the test
+    for name, text in {"a.csv": 'h\nB,"R\r1",2023,1,2\n', "empty.csv": ""}.items():
+        with open(os.path.join(folder, name), "w", newline="") as f:
+            f.write(text)
+    lines = csv_files.object_lines(spark, f"file://{folder}", root=folder)
+    assert [r["line"] for r in lines.orderBy("line_no").collect()] == ["h", 'B,"R\r1",2023,1,2']
+    listing = csv_files.object_listing(spark, f"file://{folder}", "bucket", root=folder)
+    assert sorted(r["object_key"] for r in listing.collect()) == ["a.csv", "empty.csv"]

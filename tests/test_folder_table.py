@@ -111,3 +111,19 @@ def test_compact_keeps_rows_in_one_load(spark, scratch):
     t.compact(schemas.RAW)
     assert sorted(r["record_id"] for r in t.read(schema=schemas.RAW).collect()) == [0, 1, 2]
     assert len(t._visible()) == 1
+
+
+def test_what_loads_recorded_outlives_a_new_base(spark, scratch):
+    """Finished loads stay known, and declared defaults stay declared, when the rows are replaced."""
+    from quayside import schemas
+
+    table = FolderTable(spark, f"{scratch}/t")
+    table.create_if_absent(schemas.RAW)
+    declared = {f.name: f.metadata for f in table.schema()}
+    outcome = spark.createDataFrame([(1, "loaded")], "load_id long, status string")
+    table.load({"data": spark.createDataFrame([], schemas.RAW), "outcome": outcome}, tag="load1")
+    table.compact()
+    assert "load1" in table.published_tags()
+    assert table.read("outcome").collect() == outcome.collect()
+    table.overwrite(spark.createDataFrame([], schemas.RAW).select(*schemas.RAW.names).selectExpr("*"))
+    assert {f.name: f.metadata for f in table.schema()} == declared

@@ -6,7 +6,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from quayside.operators import audits, tables
+from quayside.operators import audits, history, tables
 from quayside.plans import reports
 
 CASES = [
@@ -19,6 +19,8 @@ CASES = [
     (reports.select_target_order, tables.SELECT_TARGET_ORDER_SQL),
     (reports.raw_staging_mismatches, tables.RAW_STAGING_MISMATCHES_SQL),
     (reports.raw_key_gaps, tables.RAW_KEY_GAPS_SQL),
+    (reports.unit_count_revisions, history.UNIT_COUNT_REVISIONS_SQL),
+    (reports.industry_year_trends, history.INDUSTRY_YEAR_TRENDS_SQL),
     (reports.text_hygiene_report, audits.TEXT_HYGIENE_REPORT_SQL),
     (reports.header_mismatch_objects, audits.HEADER_MISMATCH_OBJECTS_SQL),
 ]
