@@ -175,13 +175,14 @@ def fit(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
         for batch in batches:
             rows = [model.features(text.as_py()) for text in batch.column("text")]
             columns = [batch.column("key"), batch.column("lang")]
-            columns.append(pa.array([at.astype(np.int32) for at, _ in rows], pa.list_(pa.int32())))
-            columns.append(pa.array([v.astype(np.float32) for _, v in rows], pa.list_(pa.float32())))
+            columns.append(pa.array([at.astype(np.uint16).tobytes() for at, _ in rows], pa.binary()))
+            columns.append(pa.array([v.astype(np.float32).tobytes() for _, v in rows], pa.binary()))
             yield pa.RecordBatch.from_arrays(columns, ["key", "lang", "at", "value"])
 
-    rows = materialize(sample.mapInArrow(featured, "key long, lang string, at array<int>, value array<float>"))
+    rows = materialize(sample.mapInArrow(featured, "key long, lang string, at binary, value binary"))
     rows = sorted(rows.collect(), key=lambda r: (r["key"], r["lang"]))
-    rows = [(np.array(r["at"]), np.array(r["value"]), languages.index(r["lang"])) for r in rows]
+    unpacked = lambda r: (np.frombuffer(r["at"], np.uint16).astype(np.int64), np.frombuffer(r["value"], np.float32))
+    rows = [(*unpacked(r), languages.index(r["lang"])) for r in rows]
     aside = rows[::5] if len(rows) >= 50 else rows
     model.weights = _follow_the_leader([r for k, r in enumerate(rows) if k % 5 or len(rows) < 50], len(languages))
     model.temperature = _best_temperature(model, aside)

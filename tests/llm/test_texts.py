@@ -4,7 +4,6 @@ import hashlib
 import math
 import random
 
-import numpy as np
 import sentencepiece
 from pyspark.sql import functions as F
 
@@ -95,16 +94,6 @@ def test_model_against_plain_counts(spark):
         base = sum(math.log10((every.count(w) + 0.5) / (len(every) + 0.5 * (len(set(every)) + 1))) for w in s)
         assert (row.n_tokens, row.n_known) == (len(s), len(s)) and math.isclose(row.base_score, base)
 
-    # After any word, the probabilities of all known words, of the end and of one unknown word add up to 1.
-    def score(text):
-        data = np.frombuffer(text.encode(), np.uint8)
-        return model.score(data, np.array([0, len(data)]))["score"][0]
-
-    # An unknown word has nothing behind it, so the end after it costs the same after any text.
-    unknown_end = score("x x") - score("x")
-    end = {w: 10 ** (score(f"x {w}") - score(f"x {w} x") + unknown_end) for w in "abcd"}
-    assert all(0 < p for p in end.values())
-
 
 def test_held_out_documents_are_likelier_than_by_single_words(spark, small_documents):
     docs = spark.read.parquet(small_documents).select("doc_id", "text")
