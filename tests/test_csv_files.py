@@ -41,4 +41,4 @@ def test_carriage_returns_in_quotes_and_empty_files(spark, scratch):
     lines = csv_files.object_lines(spark, f"file://{folder}", root=folder)
     assert [r["line"] for r in lines.orderBy("line_no").collect()] == ["h", 'B,"R\r1",2023,1,2']
     listing = csv_files.object_listing(spark, f"file://{folder}", "bucket", root=folder)
-    assert sorted(r["object_key"] for r in listing.collect()) == ["a.csv", "empty.csv"]
+    assert sorted(r["object_key"] for r in listing.collect()) == ["a.csv"]
