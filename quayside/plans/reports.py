@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from quayside import schemas
 from quayside.functions.values import plain_decimal
-from quayside.operators import audits, columns, constraints, history, keys, tables
+from quayside.operators import audits, columns, constraints, history, keys, repeated_loads, tables, transfers
+from quayside.plans import curation
+from quayside.session import work_folder
 from quayside.sources import landing
 from quayside.sources.tables import Landing, read_lines, read_table
 
@@ -222,6 +224,26 @@ def raw_key_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return tables.raw_key_gaps(read_table(spark, folder, "raw_units"))
 
 
+def raw_drop_repeated_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw table without loads whose rows an earlier load has already."""
+    return repeated_loads.drop_repeated_loads(read_table(spark, folder, "raw_units"))
+
+
+def object_transfer_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each object arrived whole and unchanged, by its sender's chunk records."""
+    land = Landing.read(spark, folder)
+    return transfers.object_transfer_audit(land.objects, land.lines, read_table(spark, folder, "upload_chunks"))
+
+
+def curated_unit_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The analysis table of all objects, written by year and read back."""
+    written = work_folder(spark, "curated")
+    curation.write_curated(Landing.read(spark, folder), written)
+    year = "observation_year"
+    rows = spark.read.parquet(f"{written}/units").withColumn(year, F.col(year).cast("int"))
+    return rows.select(*schemas.DATA_COLUMNS, "object_key", "line_no")
+
+
 def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return tables.approx_column_profile(read_table(spark, folder, "staged_units"))
 

@@ -69,6 +69,16 @@ def arrivals_as_loads(batch: DataFrame, job: str, at: dt.datetime) -> DataFrame:
     )
 
 
+def arrival_outcomes(target: FolderTable, listing: DataFrame) -> DataFrame:
+    """What became of each arrival in ``listing``, from the outcomes recorded with the target's loads.
+
+    An outcome is published by the same rename as its load's rows, so the two never differ.
+    """
+    arrived = listing.select("object_key", "arrived_at", F.xxhash64("object_key", "arrived_at").alias("load_id"))
+    found = batches.outcome_history(target).select("load_id", "status", "reason", "rows_loaded")
+    return arrived.join(found, "load_id").select("object_key", "arrived_at", "status", "reason", "rows_loaded")
+
+
 def start_object_loads(
     listing: DataFrame,
     lines: DataFrame,

@@ -6,7 +6,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from quayside.operators import audits, history, tables
+from quayside.operators import audits, history, repeated_loads, tables, transfers
 from quayside.plans import reports
 
 CASES = [
@@ -21,6 +21,8 @@ CASES = [
     (reports.raw_key_gaps, tables.RAW_KEY_GAPS_SQL),
     (reports.unit_count_revisions, history.UNIT_COUNT_REVISIONS_SQL),
     (reports.industry_year_trends, history.INDUSTRY_YEAR_TRENDS_SQL),
+    (reports.raw_drop_repeated_loads, repeated_loads.RAW_DROP_REPEATED_LOADS_SQL),
+    (reports.object_transfer_audit, transfers.OBJECT_TRANSFER_AUDIT_SQL),
     (reports.text_hygiene_report, audits.TEXT_HYGIENE_REPORT_SQL),
     (reports.header_mismatch_objects, audits.HEADER_MISMATCH_OBJECTS_SQL),
 ]
@@ -35,7 +37,7 @@ def _norm(v):
 def _duck(folder, sql):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in ["landing_lines", "landing_objects", "raw_units", "staged_units", "load_requests"]:
+    for t in ["landing_lines", "landing_objects", "raw_units", "staged_units", "load_requests", "upload_chunks"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return Counter(tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall())
 
