@@ -20,7 +20,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside import schemas
@@ -30,7 +30,7 @@ from quayside.operators import columns, keys
 from quayside.operators.sizing import broadcast_if_small
 from quayside.session import materialize
 from quayside.sinks.folder import DATA, FolderTable, LoadRejected
-from quayside.sources import landing
+from quayside.sources import csv_files, landing
 from quayside.sources.tables import Landing
 
 QUARANTINE = "quarantine"
@@ -97,13 +97,28 @@ def raw_ingest(land: Landing, uri: str, target: FolderTable, at: str | dt.dateti
     refused; in both cases nothing is written.
     """
     target.create_if_absent(schemas.RAW)
-    key = _require(land, uri)
-    parsed = landing.strict_rows(_object_data(land, key), keep=["object_key", "line_no"], code_limit=schemas.CODE_LENGTH)
+    return _ingest(_object_data(land, _require(land, uri)), uri, target, at)
+
+
+def raw_ingest_file(spark: SparkSession, path: str, target: FolderTable, at: str | dt.datetime | None = None) -> LoadResult:
+    """:func:`raw_ingest` of a stored file, named by its path.
+
+    The file is read in parallel; line breaks inside double quotes are data. A path
+    that doesn't exist is an error, an empty file adds nothing.
+    """
+    target.create_if_absent(schemas.RAW)
+    lines = csv_files.join_quoted(csv_files.object_lines(spark, path))
+    return _ingest(landing.data_lines(lines), path, target, at)
+
+
+def _ingest(data: DataFrame, name: str, target: FolderTable, at: str | dt.datetime | None) -> LoadResult:
+    """Append data lines to the raw table, keys in order of ``line_no``; refuse all if one is bad."""
+    parsed = landing.strict_rows(data, keep=["object_key", "line_no"], code_limit=schemas.CODE_LENGTH)
     start = keys.next_key(target.read(schema=schemas.RAW))
     numbered = keys.dense_index(parsed, ["line_no"], "record_id", start=start)
     bad = _raw_reason(numbered)
     if bad is not None:
-        raise LoadRejected(bad[0], f"{uri} line {bad[1]}")
+        raise LoadRejected(bad[0], f"{name} line {bad[1]}")
     count = numbered.count()
     keys.check_key_range(start, count)
     target.append(raw_rows(numbered, at), tag="raw", expected_rows=count)

@@ -2,10 +2,25 @@
 
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from quayside import schemas
+from quayside.plans import batches, loads
+from quayside.sinks.folder import FolderTable, LoadRejected
 from quayside.sources import csv_files, landing
 
+HEADER = "anzsic06,Area,year,geo_count,ec_count\n"
+
+
+def written(folder, contents):
+    for name, text in contents.items():
+        path = os.path.join(folder, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", newline="") as f:
+            f.write(text)
+
 
 def test_file_lines_follow_file_order(spark, scratch):
     root = os.path.join(scratch, "bucket")
@@ -42,3 +57,48 @@ def test_carriage_returns_in_quotes_and_empty_files(spark, scratch):
     assert [r["line"] for r in lines.orderBy("line_no").collect()] == ["h", 'B,"R\r1",2023,1,2']
     listing = csv_files.object_listing(spark, f"file://{folder}", "bucket", root=folder)
     assert sorted(r["object_key"] for r in listing.collect()) == ["a.csv"]
+
+
+def test_one_file_is_loaded_strictly_by_path(spark, scratch):
+    # made-up objects for the test
+    written(scratch, {
+        "in/good.csv": HEADER + "".join(f"A{i},R{i},2024,{i},1\r\n" for i in range(3000)) + 'B,"R\n\r""1""",2023,1,2\nC,R,2023,1,2\n',
+        "in/bad.csv": HEADER + 'A,R,2024,1,1\nB,"R,2023,1,2\n',
+        "in/header.csv": HEADER,
+        "in/empty.csv": "",
+    })
+    raw = FolderTable(spark, f"{scratch}/raw")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        result = loads.raw_ingest_file(spark, f"file://{scratch}/in/good.csv", raw)
+        assert (result.rows, result.last_record_id) == (3002, 3002)
+        rows = raw.read(schema=schemas.RAW).orderBy("record_id").collect()
+        assert [r["area_code"] for r in rows] == [f"R{i}" for i in range(3000)] + ['R\n\r"1"', "R"]
+        with pytest.raises(LoadRejected):
+            loads.raw_ingest_file(spark, f"file://{scratch}/in/bad.csv", raw)
+        with pytest.raises(AnalysisException):
+            loads.raw_ingest_file(spark, f"file://{scratch}/in/none.csv", raw)
+        for nothing in ("header", "empty"):
+            assert loads.raw_ingest_file(spark, f"file://{scratch}/in/{nothing}.csv", raw).rows == 0
+        assert raw.read(schema=schemas.RAW).count() == 3002
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_files_below_a_folder_are_loaded_leniently(spark, scratch):
+    # made-up objects for the test
+    written(scratch, {
+        "in/a.csv": HEADER + "A,R,2024,x,1\n",
+        "in/deep/er/b.csv": HEADER + "B,R,2024,1,1\nB,R,2024,1,1\n\n",
+        "in/deep/long.csv": HEADER + f"{'C' * 101},R,2024,1,1\nC,R,2024,1,1\n",
+        "in/empty.csv": "",
+    })
+    staging = FolderTable(spark, f"{scratch}/staging")
+    outcomes = batches.staging_transform_files(spark, f"file://{scratch}/in", staging, "2025-01-01 00:00:00")
+    assert sorted((r["object_key"].rsplit("/", 1)[1], r["reason"], r["rows_loaded"]) for r in outcomes.collect()) == [
+        ("a.csv", None, 1), ("b.csv", None, 2), ("long.csv", "value_too_long", 0),
+    ]
+    rows = staging.read(schema=schemas.STAGING).orderBy("anzsic_code").collect()
+    assert [(r["anzsic_code"], r["geographic_count"], r["area_year_combined"]) for r in rows] == [
+        ("A", None, "R_2024"), ("B", 1, "R_2024"), ("B", 1, "R_2024"),
+    ]
