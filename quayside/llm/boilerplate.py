@@ -65,16 +65,18 @@ def drop_boilerplate(
     and has no lines to drop. Kept lines keep their order and spaces.
     """
     found = materialize(boilerplate_lines(docs, site, max_share, min_pages))
-    found = found.select(F.col("site").alias("_site"), F.col("boilerplate").alias("_boilerplate"))
-    keys = found.agg(F.sum(F.size("_boilerplate"))).first()[0] or 0
-    joined = docs.join(
-        F.broadcast(found) if keys <= BROADCAST_LINES else found, F.col(site).eqNullSafe(F.col("_site")), "left"
+    keys = found.agg(F.sum(F.size("boilerplate"))).first()[0] or 0
+    # The rows travel as one column, so that none of their names can clash.
+    row, text = F.col("row"), F.col("row.text")
+    joined = docs.select(F.struct("*").alias("row")).join(
+        F.broadcast(found) if keys <= BROADCAST_LINES else found, row[site].eqNullSafe(F.col("site")), "left"
     )
-    kept = F.filter(_lines(F.col("text")), lambda x: ~F.array_contains("_boilerplate", _key(x)))
-    some = F.col("_boilerplate").isNotNull() & F.col("text").isNotNull()
+    kept = F.filter(_lines(text), lambda x: ~F.array_contains("boilerplate", _key(x)))
+    some = F.col("boilerplate").isNotNull() & text.isNotNull()
+    dropped = F.when(some, F.size(_lines(text)) - F.size("kept")).otherwise(0)
+    rest = F.when(some, F.array_join("kept", "\n")).otherwise(text)
     return (
-        joined.withColumn("_kept", F.when(some, kept))
-        .withColumn("lines_dropped", F.when(some, F.size(_lines(F.col("text"))) - F.size("_kept")).otherwise(0))
-        .withColumn("text", F.when(some, F.array_join("_kept", "\n")).otherwise(F.col("text")))
-        .drop("_site", "_boilerplate", "_kept")
+        joined.withColumn("kept", F.when(some, kept))
+        .select(row.withField("text", rest).withField("lines_dropped", dropped).alias("row"))
+        .select("row.*")
     )

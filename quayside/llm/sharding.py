@@ -134,9 +134,9 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     rows are dealt like any others. Columns that already have these names are
     replaced. An empty table stays empty.
     """
-    kept = [c for c in rows.columns if c not in ("shard", "slot")]
     permuted = materialize(
-        rows.select(*kept, F.rand(seed).alias("_first"), F.rand(seed + 1).alias("_second"))
+        rows.drop("shard", "slot")
+        .select(F.struct("*").alias("row"), F.rand(seed).alias("_first"), F.rand(seed + 1).alias("_second"))
         .sortWithinPartitions("_first")
         .withColumn("_block", F.spark_partition_id())
         .withColumn("_at", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL)))
@@ -149,7 +149,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
 
     slices = -(-total // shards // SLICE_ROWS) or 1
     sent = permuted.join(dealt, F.col("_block") == F.col("block")).select(
-        *kept,
+        "row",
         F.size(F.filter("ends", lambda end: end <= F.col("_at"))).alias("shard"),
         F.floor(F.col("_second") * slices).cast("int").alias("_slice"),
         "_second", "_block", "_at",
@@ -161,5 +161,5 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     return (
         sent.withColumn("_place", place)
         .join(broadcast_if_small(begun), ["shard", "_slice"])
-        .select(*kept, "shard", (F.col("_begin") + F.col("_place") - 1).alias("slot"))
+        .select("row.*", "shard", (F.col("_begin") + F.col("_place") - 1).alias("slot"))
     )

@@ -72,7 +72,7 @@ def test_components_of_a_chain(spark):
 def test_boilerplate(spark):
     rows = [(k, "s", f"own {k}\n  menu \n\nmenu\nend {k % 3}") for k in range(30)]
     rows += [(100, "t", "menu"), (101, None, "menu"), (102, "s", None), (103, "s", "")]
-    docs = spark.createDataFrame(rows, "doc_id long, source string, text string").withColumn("site", F.lit(1))
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string").withColumns({"site": F.lit(1), "boilerplate": F.lit(2)})
     found = {r.doc_id: (r.text, r.lines_dropped) for r in drop_boilerplate(docs, max_share=0.5).collect()}
     wanted = {k: (f"own {k}\n\nend {k % 3}", 2) for k in range(30)}
     assert found == wanted | {100: ("menu", 0), 101: ("menu", 0), 102: (None, 0), 103: ("", 0)}

@@ -8,7 +8,7 @@ from quayside.llm.sharding import communication_matrix, hypergeometric, shuffle_
 
 
 def test_shards_are_whole_and_even(spark):
-    rows = spark.range(1003).withColumn("slot", F.lit("other")).withColumn("same", F.lit(None).cast("string"))
+    rows = spark.range(1003).withColumn("slot", F.lit("other")).withColumn("block", F.lit(None).cast("string"))
     found = shuffle_into_shards(rows.repartition(7), 24).collect()
     assert sorted(r.id for r in found) == list(range(1003))
     for shard in range(24):
