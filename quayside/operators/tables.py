@@ -8,12 +8,16 @@ is small and by a skew-split shuffle join otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside import schemas
 from quayside.functions.values import area_year_label
-from quayside.operators.keys import dense_index
+from quayside.session import materialize
 
 
 def _distinct_with_null(col: str):
@@ -138,36 +142,39 @@ def raw_staging_mismatches(raw: DataFrame, staged: DataFrame, key: list[str] | N
     )
 
 
+def _gaps_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gaps between a partition's sorted keys, and one more row with its first and last key."""
+    names = ["first", "last", "is_gap"]
+    first = last = None
+    for batch in batches:
+        ids = batch.column(0).to_numpy()
+        if not len(ids):
+            continue
+        first = ids[0] if first is None else first
+        ids = ids if last is None else np.r_[last, ids]
+        last = ids[-1]
+        before, after = ids[:-1], ids[1:]
+        gap = (after != before) & (after - 1 != before)
+        yield pa.RecordBatch.from_arrays([pa.array(before[gap] + 1), pa.array(after[gap] - 1), pa.array(gap[gap])], names)
+    if first is not None:
+        yield pa.RecordBatch.from_arrays([pa.array([first]), pa.array([last]), pa.array([False])], names)
+
+
 def raw_key_gaps(raw: DataFrame, key: str = "record_id") -> DataFrame:
     """Ranges of keys missing between the smallest and largest key of the raw table.
 
     Keys are handed out densely, so a gap is where a refused or rolled-back
-    load used up keys. A gap starts after a present key whose successor is
-    absent and ends before a present key whose predecessor is absent; the
-    k-th start and the k-th end in key order bound the k-th gap. Both sides are
-    anti joins on the key column and the pairing uses the distributed dense
-    index, so no step orders the whole table in one task.
+    load used up keys. The keys are shuffled once, into sorted ranges; each
+    range lists its own gaps. Those between two ranges follow from the ranges'
+    first and last keys, a table of one row per partition.
     """
-    ids = raw.select(F.col(key).alias("id")).filter(F.col("id").isNotNull()).distinct()
-    top = ids.agg(F.max("id")).first()[0]
-    if top is None:
-        return raw.sparkSession.createDataFrame([], "first_missing long, last_missing long, missing long")
-    starts = (
-        ids.filter(F.col("id") < top)
-        .select((F.col("id") + 1).alias("first_missing"))
-        .join(ids, F.col("first_missing") == F.col("id"), "left_anti")
-    )
-    bottom = ids.agg(F.min("id")).first()[0]
-    ends = (
-        ids.filter(F.col("id") > bottom)
-        .select((F.col("id") - 1).alias("last_missing"))
-        .join(ids, F.col("last_missing") == F.col("id"), "left_anti")
-    )
-    starts = dense_index(starts, ["first_missing"], "_k")
-    ends = dense_index(ends, ["last_missing"], "_k")
-    return starts.join(ends, "_k").select(
-        "first_missing", "last_missing", (F.col("last_missing") - F.col("first_missing") + 1).alias("missing")
-    )
+    ids = raw.select(F.col(key).cast("long").alias("id")).where("id IS NOT NULL")
+    ids = ids.repartitionByRange("id").sortWithinPartitions("id")
+    found = materialize(ids.mapInArrow(_gaps_within, "first long, last long, is_gap boolean"))
+    ranges = found.where("NOT is_gap").select(F.lag("last").over(Window.orderBy("first")).alias("before"), "first")
+    between = ranges.where("first > before + 1").select(F.col("before") + 1, F.col("first") - 1)
+    gaps = found.where("is_gap").select(F.col("first").alias("first_missing"), F.col("last").alias("last_missing"))
+    return gaps.union(between).withColumn("missing", F.col("last_missing") - F.col("first_missing") + 1)
 
 
 def concat_composite_key(raw: DataFrame) -> DataFrame:
