@@ -30,8 +30,9 @@ GRAM = 12  # bytes under the rolling hash that begins phrases
 BLOCK = 1 << 20
 
 # A phrase in its text, the bytes that are sent along from before it, and all that are sent.
-_PLACE = np.dtype([("phrase", "<u8"), ("doc", "<i8"), ("at", "<i8"), ("left", "<i4"), ("size", "<i4")])
-_SPAN = np.dtype([("doc", "<i8"), ("begin", "<i8"), ("end", "<i8")])
+# Rows are told apart, and ordered, by ``doc`` and then ``tie``.
+_PLACE = np.dtype([("phrase", "<u8"), ("doc", "<i8"), ("tie", "<i8"), ("at", "<i8"), ("left", "<i4"), ("size", "<i4")])
+_SPAN = np.dtype([("doc", "<i8"), ("tie", "<i8"), ("begin", "<i8"), ("end", "<i8")])
 _DEALT = pa.schema([("bucket", pa.int32()), ("places", pa.binary()), ("around", pa.binary()), ("spans", pa.binary())])
 
 
@@ -86,26 +87,35 @@ def _repeats(order: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return found
 
 
-def _order(docs: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Numbers that order places by document, then by position."""
-    return np.unique(docs, return_inverse=True)[1] << 40 | at
+def _rows(places: np.ndarray) -> np.ndarray:
+    """Numbers that order places by their rows, leaving room for the position."""
+    by = np.lexsort((places["tie"], places["doc"]))
+    docs, ties = places["doc"][by], places["tie"][by]
+    numbers = np.zeros(len(by), np.int64)
+    numbers[by[1:]] = np.cumsum((docs[1:] != docs[:-1]) | (ties[1:] != ties[:-1]))
+    return numbers << 40
 
 
-def _spans(docs: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    found = np.zeros(len(docs), _SPAN)
-    found["doc"], found["begin"], found["end"] = docs, begins, ends
+def _spans(places: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    found = np.zeros(len(places), _SPAN)
+    found["doc"], found["tie"], found["begin"], found["end"] = places["doc"], places["tie"], begins, ends
     return found
 
 
+def _whole(places: np.ndarray) -> np.ndarray:
+    """Spans of all that was sent along with each place."""
+    begins = places["at"] - places["left"]
+    return _spans(places, begins, begins + places["size"])
+
+
 def _compare(places: np.ndarray, data: np.ndarray, length: int) -> Iterator[np.ndarray]:
     """Spans of the strings that occur earlier, among places with all others of their phrases."""
     hashes = RollingHash(data)
     begins = np.cumsum(places["size"]) - places["size"]
     around = hashes.spans(begins, begins + places["size"]) + places["left"].astype(np.uint64)
     begin = places["at"] - places["left"]
-    again = _repeats(_order(places["doc"], places["at"]), around)
-    whole = places[again & (places["size"] >= length)]
-    yield _spans(whole["doc"], whole["at"] - whole["left"], whole["at"] - whole["left"] + whole["size"])
+    again = _repeats(_rows(places) | places["at"], around)
+    yield _whole(places[again & (places["size"] >= length)])
 
     # Where a phrase has several surroundings, its suffixes are compared one by one.
     places, begins, begin = places[~again], begins[~again], begin[~again]
@@ -114,21 +124,22 @@ def _compare(places: np.ndarray, data: np.ndarray, length: int) -> Iterator[np.n
     places, begins, begin = places[several], begins[several], begin[several]
     sizes = np.clip(places["size"] - length + 1, 0, places["left"] + 1)
     starts, within = ranges(begins, sizes), ranges(np.zeros(len(sizes), np.int64), sizes)
-    docs, at = np.repeat(places["doc"], sizes), np.repeat(begin, sizes) + within
-    order = _order(docs, at)
+    of, at = np.repeat(np.arange(len(places)), sizes), np.repeat(begin, sizes) + within
+    order = _rows(places)[of] | at
     found = _repeats(order, hashes.spans(starts, starts + length))
     order, which = np.unique(order[found], return_index=True)
-    docs, at = docs[found][which], at[found][which]
+    of, at = of[found][which], at[found][which]
     first = np.flatnonzero(np.diff(order, prepend=-2) > 1)
     last = np.r_[first[1:], len(order)][: len(first)] - 1
-    yield _spans(docs[first], at[first], at[last] + length)
+    yield _spans(places[of[first]], at[first], at[last] + length)
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """(doc, begin, end): bytes of ``docs(doc, text)`` covered by ``length``-byte strings that also start earlier.
+    """(doc, tie, begin, end): bytes of ``docs(doc, tie, text)`` covered by ``length``-byte strings that also start earlier.
 
-    Earlier means in a smaller ``doc``, or in the same one at a smaller position. Spans
-    can overlap.
+    Earlier means in a row with a smaller ``doc``, or with the same one and a smaller
+    ``tie``, or in the same row at a smaller position. Rows with both in common must have
+    equal texts, and count as one. Spans can overlap.
     """
     spark = docs.sparkSession
     folder = new_folder(spark, "phrases")
@@ -172,12 +183,11 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             begins, ends = np.maximum(starts - reach, offsets[texts]), np.minimum(starts + length, offsets[texts + 1])
             places = np.zeros(len(starts), _PLACE)
             places["phrase"], places["at"] = phrases[keep], starts - offsets[texts]
-            places["doc"] = rows.column(0).to_numpy(zero_copy_only=False)[texts]
+            places["doc"], places["tie"] = (rows.column(k).to_numpy(zero_copy_only=False)[texts] for k in range(2))
             places["left"], places["size"] = starts - begins, ends - begins
             # What repeats surroundings of the same chunk is answered here, and needn't be sent.
-            again = _repeats(_order(places["doc"], places["at"]), hashes.spans(begins, ends) + places["left"].astype(np.uint64))
-            sure = places[again & (places["size"] >= length)]
-            spans = _spans(sure["doc"], sure["at"] - sure["left"], sure["at"] - sure["left"] + sure["size"])
+            again = _repeats(_rows(places) | places["at"], hashes.spans(begins, ends) + places["left"].astype(np.uint64))
+            spans = _whole(places[again & (places["size"] >= length)])
             places, begins = places[~again], begins[~again]
             by = np.argsort(places["phrase"], kind="stable")
             places, begins = places[by], begins[by]
@@ -217,30 +227,32 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(spans[c])) for c in _SPAN.names], [*_SPAN.names])
 
     dealt = "bucket int, places binary, around binary, spans binary"
-    texts = docs.select("doc", "text")
+    texts = docs.select("doc", "tie", "text")
     every = spark.range(buckets).select(F.col("id").cast("int").alias("bucket"), *(F.lit(b"").alias(c) for c in _DEALT.names[1:]))
     found = texts.mapInArrow(phrases_of_texts, dealt).union(every).repartitionById(buckets, F.col("bucket"))
     found.mapInArrow(dictionary, "phrases long").agg(F.sum("phrases")).collect()
     sent = texts.mapInArrow(places_of_texts, dealt).repartitionById(buckets, F.col("bucket"))
-    return sent.mapInArrow(compared, "doc long, begin long, end long")
+    return sent.mapInArrow(compared, "doc long, tie long, begin long, end long")
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """What is left of each row of ``docs(doc_id, text)`` once repeated strings are removed.
 
     A byte is removed if a string of ``length`` bytes that covers it also starts earlier,
-    in the text of a smaller doc_id or before it in the same text; all strings are judged
-    on the texts as they came. Returns doc_id, n_bytes, n_removed, n_spans (the runs of
+    in the text of an earlier row or before it in the same text; all strings are judged
+    on the texts as they came. Rows are in the order of doc_id, those without one first,
+    and rows that share a doc_id, or have none, in that of a hash of their texts. Returns doc_id, n_bytes, n_removed, n_spans (the runs of
     removed bytes), kept_sha256 and kept, the remaining bytes, which can begin or end
-    within a character. A null text counts as empty. Rows that share a doc_id count as
-    one place, so exact copies of a row are treated alike; rows without one come first.
+    within a character. A null text counts as empty.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for doc_id, text, spans in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for doc_id, text, copy, spans in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 data, runs = (text or "").encode(), []
+                if copy and len(data) >= length:
+                    spans = [{"begin": 0, "end": len(data)}]
                 for begin, end in sorted((s["begin"], s["end"]) for s in spans or []):
                     if runs and begin <= runs[-1][1]:
                         runs[-1][1] = max(runs[-1][1], end)
@@ -253,8 +265,12 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
     kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
-    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc"), "doc_id", "text")
-    spans = repeated_spans(rows, length).groupBy("doc").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
-    return rows.join(spans, "doc", "left").select("doc_id", "text", "spans").mapInArrow(
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc")
+    rows = docs.select(doc, F.xxhash64("doc_id", "text").alias("tie"), "doc_id", "text")
+    found = repeated_spans(rows, length).groupBy("doc", "tie").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+    # Of rows equal in id and text, all but one repeat that one as a whole.
+    equal = rows.groupBy("doc", "tie").agg(F.first("doc_id").alias("doc_id"), F.first("text").alias("text"), F.count("*").alias("n"))
+    each = equal.join(found, ["doc", "tie"], "left").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
+    return each.select("doc_id", "text", F.col("copy") > 0, "spans").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )

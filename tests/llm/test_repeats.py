@@ -37,6 +37,21 @@ def test_made_up_texts_with_shared_passages(spark):
     assert removed(spark, texts, 100) == expected(texts, 100)
 
 
+def test_rows_without_an_id_or_with_a_shared_one(spark):
+    draw = random.Random(6)
+    some = lambda n: "".join(draw.choice("abcdefgh ") for _ in range(n))
+    passage, clean, twice = some(150), some(400), some(200)
+    rows = [(1, passage), (None, clean), (None, some(400)), (7, some(50) + passage), (7, some(500)), (8, twice), (8, twice), (8, "short"), (8, "short")]
+    # Equal strings at equal places of two rows without an id.
+    rows += [(None, passage + some(30)), (None, passage + some(40))]
+    found = without_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), 100).collect()
+    removed = sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in found)
+    first = [x for x in removed if x[:2] in ((0, 180), (0, 190))]
+    assert sorted(n for *_, n in first) == [0, 150]
+    rest = [(0, 400, 0), (0, 400, 0), (1, 150, 150), (7, 200, 150), (7, 500, 0), (8, 5, 0), (8, 5, 0), (8, 200, 0), (8, 200, 200)]
+    assert [x for x in removed if x not in first] == rest
+
+
 def test_corpus(spark, small_documents):
     docs = spark.read.parquet(small_documents).select("doc_id", "text")
     texts = {r.doc_id: r.text for r in docs.collect()}
