@@ -6,6 +6,9 @@ postings; no other can be part of a match. Each benchmark window starts from the
 postings of its rarest term, shifted by the term's offset in the window, and keeps
 the places at which every other term of the window has its shifted posting too.
 
+Passages in which words were inserted, left out or changed are found on the same
+postings: most terms of a window have to stand within a given distance of their places.
+
 Everything is built from DataFrame functions.
 """
 
@@ -47,11 +50,48 @@ def _windows(items: DataFrame, length: int) -> DataFrame:
     )
 
 
-def matches(docs: DataFrame, items: DataFrame, length: int = 10) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Every occurrence of a benchmark window in the documents.
+def _near(terms: DataFrame, counts: DataFrame, postings: DataFrame, distance: int, least: float, sent) -> DataFrame:
+    """(row, start, window, found): where a share of ``least`` of a window's terms stand close to their places.
+
+    ``found`` terms are at most ``distance`` words from where they would be if the window
+    began at ``start``. With room for k missing terms, one of the k + 1 rarest is there in
+    every match, so the search starts from those.
+    """
+    ranked = terms.join(counts, "term", "left").groupBy("window").agg(
+        F.array_sort(F.collect_set(F.struct(F.coalesce("postings", F.lit(0)).alias("postings"), "at", "term"))).alias("terms")
+    )
+    ranked = ranked.withColumn("least", F.ceil(F.size("terms") * F.lit(least)).cast("int"))
+    first = ranked.select("window", "least", "terms", F.explode(F.slice("terms", F.lit(1), F.size("terms") - F.col("least") + 1)).alias("first"))
+    first = sent(first.where("first.postings > 0"))
+    begun = postings.join(first, F.col("first.term") == F.col("term")).select(
+        "row", (F.col("at") - F.col("first.at")).alias("start"), "window", "least", F.explode("terms").alias("x")
+    )
+    # Places meet in blocks of positions, so that a term that a text repeats costs no more than its postings.
+    block = lambda at: F.floor(at / (2 * distance + 1))
+    due = F.col("start") + F.col("x.at")
+    wanted = begun.select(
+        "row", "start", "window", "least", "x.term", F.col("x.at").alias("place"), due.alias("due"),
+        F.explode(F.array_distinct(F.array(block(due - distance), block(due + distance)))).alias("block"),
+    )
+    return (
+        wanted.join(postings.withColumn("block", block(F.col("at"))), ["row", "term", "block"])
+        .where(F.abs(F.col("at") - F.col("due")) <= distance)
+        .groupBy("row", "start", "window")
+        .agg(F.least(F.size(F.collect_set("place")), F.size(F.collect_set("at"))).alias("found"), F.first("least").alias("least"))
+        .where("found >= least")
+        .select("row", "start", "window", "found")
+    )
+
+
+def matches(
+    docs: DataFrame, items: DataFrame, length: int = 10, distance: int = 3, least: float = 0.75
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Every occurrence of a benchmark window in the documents, exact or with words changed.
 
-    Returns the rows (row, doc_id, n_words), the matches (row, start, window) and the
-    windows (window, words, item_ids). ``row`` numbers the documents' rows, so rows
+    Returns the rows (row, doc_id, n_words), the exact matches (row, start, window), the
+    proximity matches (row, start, window, found), which include the exact ones, and the
+    windows (window, words, item_ids). In a proximity match, ``found`` terms, at least
+    the share ``least`` of the window's, stand within ``distance`` words of their places. ``row`` numbers the documents' rows, so rows
     that share a doc_id, or have none, are told apart.
     """
     windows = _windows(items, length)
@@ -102,10 +142,22 @@ def matches(docs: DataFrame, items: DataFrame, length: int = 10) -> tuple[DataFr
         .where("found = size")
         .select("row", "start", "window")
     )
-    return every_row, full, windows
+    return every_row, full, _near(terms, counts, postings, distance, least, sent), windows
+
+
+def _items_of(found: DataFrame, windows: DataFrame, name: str) -> DataFrame:
+    """(row, ``name``): the ids of the items whose windows were found, sorted as text."""
+    return (
+        found.select("row", "window")
+        .distinct()
+        .join(windows, "window")
+        .select("row", F.explode("item_ids").alias("item"))
+        .groupBy("row")
+        .agg(F.array_sort(F.collect_set(F.col("item").cast("string"))).alias(name))
+    )
 
 
-def contamination(docs: DataFrame, items: DataFrame, length: int = 10) -> DataFrame:
+def contamination(docs: DataFrame, items: DataFrame, length: int = 10, proximity: bool = False) -> DataFrame:
     """What each row of ``docs(doc_id, text)`` shares with ``items(item_id, text)``.
 
     Returns doc_id, n_words, n_hit (words inside an occurrence of a window),
@@ -113,8 +165,11 @@ def contamination(docs: DataFrame, items: DataFrame, length: int = 10) -> DataFr
     SHA-256 of their ids, sorted as text and joined by commas), and contaminated.
     A null or wordless text has no hits, a wordless item no windows; repeated items
     count once, and items without an id count for the words but not as items.
+
+    All these tell of exact occurrences. With ``proximity``, near_items has the ids of the
+    items of which a window occurs exactly or with a few words inserted, left out or changed.
     """
-    every_row, found, windows = matches(docs, items, length)
+    every_row, found, near, windows = matches(docs, items, length)
     found = materialize(found)
     hit = (
         found.join(windows.select("window", F.size("words").alias("size")), "window")
@@ -123,24 +178,19 @@ def contamination(docs: DataFrame, items: DataFrame, length: int = 10) -> DataFr
         .groupBy("row")
         .agg(F.count("*").alias("n_hit"))
     )
-    named = (
-        found.select("row", "window")
-        .distinct()
-        .join(windows, "window")
-        .select("row", F.explode("item_ids").alias("item"))
-        .groupBy("row")
-        .agg(F.array_sort(F.collect_set(F.col("item").cast("string"))).alias("items"))
-    )
-    items_found = F.coalesce("items", F.array().cast("array<string>"))
+    none = F.array().cast("array<string>")
+    items_found = F.coalesce("items", none)
+    rows = every_row.join(hit, "row", "left").join(_items_of(found, windows, "items"), "row", "left")
+    if proximity:
+        rows = rows.join(_items_of(near, windows, "near_items"), "row", "left")
     return (
-        every_row.join(hit, "row", "left")
-        .join(named, "row", "left")
-        .select(
+        rows.select(
             "doc_id",
             F.col("n_words").cast("long").alias("n_words"),
             F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
             F.size(items_found).cast("long").alias("n_items"),
             F.sha2(F.array_join(items_found, ",").cast("binary"), 256).alias("items_sha256"),
             F.col("n_hit").isNotNull().alias("contaminated"),
+            *([F.coalesce("near_items", none).alias("near_items")] if proximity else []),
         )
     )

@@ -90,8 +90,9 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What each document shares with the benchmark, in runs of ten words."""
-    return contamination.contamination(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+    """What each document shares with the benchmark in runs of ten words, exactly or with words changed."""
+    docs, items = _table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark")
+    return contamination.contamination(docs, items, proximity=True)
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -106,3 +106,22 @@ def test_contamination(spark, small_documents):
         digest = hashlib.sha256(",".join(sorted(named)).encode()).hexdigest()
         assert tuple(found[doc_id])[1:] == (len(said), len(hit), len(named), digest, bool(hit)), doc_id
     assert contamination(docs.limit(0), docs.selectExpr("doc_id AS item_id", "text").limit(0)).collect() == []
+
+
+def test_passages_with_changed_words(spark):
+    item = "alpha bravo charlie delta echo foxtrot golf hotel india juliett kilo lima"
+    said = item.split()
+    texts = {
+        1: f"before it {item} and after",
+        2: " ".join([*said[:5], "new", *said[5:]]),
+        3: " ".join([*said[:5], "new", *said[6:]]),
+        4: " ".join([*said[:5], *said[6:]]),
+        5: " ".join(w for pair in zip(said[::2], said[1::2], strict=True) for w in [*pair, *["far"] * 5]),
+        6: " ".join(reversed(said)),
+        7: "so so",
+        8: None,
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    items = spark.createDataFrame([(1, item), (2, "so so so so so so so so so so")], "item_id long, text string")
+    found = {r.doc_id: (r.contaminated, r.near_items) for r in contamination(docs, items, proximity=True).collect()}
+    assert found == {1: (True, ["1"])} | {k: (False, ["1"]) for k in (2, 3, 4)} | {k: (False, []) for k in (5, 6, 7, 8)}
