@@ -5,9 +5,13 @@ modulo a prime. The difference of two sums identifies the span between them, so
 two spans, of one text or of two, are compared in one step, and the longest stretch
 that two positions have in common is found by binary search.
 
-A fingerprint keeps the hashes of a text's beginnings and ends at set lengths, about
-19 % apart. That is enough to find by the same search how far two texts agree from
-the front and from the back without having either text.
+A fingerprint keeps the hashes of a text's beginnings and ends at set lengths, at most
+about 19 % apart from eight characters on. That is enough to find by the same search how
+far two texts agree from the front and from the back without having either text.
+
+It also keeps hashes of stretches from the whole text. They begin where the hash of the
+next characters is the smallest nearby, so equal passages are cut alike wherever they
+stand, and an edit changes only the stretches around it.
 """
 
 from __future__ import annotations
@@ -25,7 +29,12 @@ PRIME = (1 << 31) - 1
 _BASES = (1_103_515_245, 741_103_597)
 
 # Lengths of the beginnings and ends that a fingerprint keeps.
-LENGTHS = np.unique(np.round(8 * 2 ** (np.arange(120) / 4)).astype(np.int64))
+LENGTHS = np.unique(np.r_[1:8, np.round(8 * 2 ** (np.arange(120) / 4)).astype(np.int64)])
+
+GRAM = 6  # characters under the hash that begins a stretch
+NEAR = 8  # places to each side among which that hash is the smallest
+STRETCHES = 256  # kept in a fingerprint: those with the smallest hashes
+_STRETCH = np.dtype([("hash", ">u4"), ("chars", ">u4")])
 
 
 @lru_cache(maxsize=4)
@@ -59,6 +68,24 @@ class PrefixHashes:
             found.append((sums[stops] + np.uint64(PRIME) - sums[starts]) % np.uint64(PRIME) * back[starts] % np.uint64(PRIME))
         return found[0] << np.uint64(31) | found[1]
 
+    def stretches(self) -> np.ndarray:
+        """Different stretches of the text in the order of their hashes, and how many characters each covers in all."""
+        count = max(self.length - GRAM + 1, 0)
+        back = _table(pow(_BASES[0], -1, PRIME), self.length + 1)
+        grams = (self.sums[0, GRAM:] + np.uint64(PRIME) - self.sums[0, :count]) % np.uint64(PRIME) * back[:count] % np.uint64(PRIME)
+        # Spread out, as the order of the hashes would otherwise follow that of the characters.
+        grams = grams * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+        least = np.pad(grams, NEAR, constant_values=np.uint64(1 << 32))
+        for step in (1, 2, 4, 8, 2 * NEAR + 1 - 16):  # up to 2 * NEAR + 1 neighbours
+            least = np.minimum(least[:-step], least[step:])
+        starts = np.union1d([0], np.flatnonzero(grams == least)) if self.length else np.zeros(0, np.int64)
+        stops = np.append(starts[1:], self.length)[: len(starts)]
+        hashes = self.spans(starts, stops) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+        hashes, at = np.unique(hashes, return_inverse=True)
+        found = np.zeros(len(hashes), _STRETCH)
+        found["hash"], found["chars"] = hashes, np.bincount(at, stops - starts, len(hashes))
+        return found
+
     def common_extension(self, start: int, other: PrefixHashes, other_start: int) -> int:
         """How many characters from ``start`` on equal those of ``other`` from ``other_start`` on."""
         same, more = 0, min(self.length - start, other.length - other_start) + 1
@@ -72,7 +99,7 @@ class PrefixHashes:
 
 
 class Fingerprint:
-    """Length, hash of the whole text, and hashes of its beginnings and ends at LENGTHS."""
+    """Length, hash of the whole text, and hashes of its beginnings and ends at LENGTHS and of its stretches."""
 
     def __init__(self, text: str):
         hashes = PrefixHashes(text)
@@ -83,22 +110,42 @@ class Fingerprint:
         found = hashes.spans(starts, stops)
         self.whole = int(found[0])
         self.parts = (found[1:] % np.uint64(4_294_967_291)).astype(">u4").reshape(2, -1)
+        self.stretches = hashes.stretches()[:STRETCHES]
 
     def __str__(self) -> str:
-        return f"{self.length:08x}{self.whole:016x}{self.parts.tobytes().hex()}"
+        return f"{self.length:08x}{self.whole:016x}{self.parts.tobytes().hex()}{self.stretches.tobytes().hex()}"
 
     @classmethod
     def parse(cls, written: str) -> Fingerprint:
         self = cls.__new__(cls)
         self.length, self.whole = int(written[:8], 16), int(written[8:24], 16)
-        self.parts = np.frombuffer(bytes.fromhex(written[24:]), ">u4").reshape(2, -1)
+        kept, ends = bytes.fromhex(written[24:]), 8 * int(np.searchsorted(LENGTHS, self.length, side="right"))
+        self.parts = np.frombuffer(kept[:ends], ">u4").reshape(2, -1)
+        self.stretches = np.frombuffer(kept[ends:], _STRETCH)
         return self
 
+    def _shared(self, other: Fingerprint) -> float:
+        """How many characters the stretches of both texts have in common."""
+        mine, others = self.stretches, other.stretches
+        hashes = np.union1d(mine["hash"], others["hash"])
+        # Beyond the last hash of a full fingerprint, its text may have more that was not kept.
+        full = [x["hash"][-1] for x in (mine, others) if len(x) == STRETCHES]
+        hashes = hashes[hashes <= min(full)] if full else hashes
+        chars = np.zeros((2, len(hashes)), np.int64)
+        for row, kept in zip(chars, (mine, others), strict=True):
+            kept = kept[: np.searchsorted(kept["hash"], hashes[-1], side="right")] if len(hashes) else kept[:0]
+            row[np.searchsorted(hashes, kept["hash"])] = kept["chars"]
+        if not full:
+            return int(chars.min(axis=0).sum())
+        return chars.min(axis=0).sum() / max(chars.sum(), 1) * (self.length + other.length)
+
     def likeness(self, other: Fingerprint) -> float:
-        """The part of the longer text that both have in common at the front and the back.
+        """The part of the longer text that both have in common.
 
-        1 for equal texts, two empty ones included. Between two kept lengths the
-        shorter counts, so the value may be up to a fifth too low, never too high.
+        1 for equal texts, two empty ones included. It is taken from the stretches that
+        both have, or from the common front and back where that is more. What an edit
+        leaves of the stretch around it doesn't count, so the value is rather too low
+        than too high. Of texts with more than STRETCHES stretches it is an estimate.
         """
         if (self.length, self.whole) == (other.length, other.whole):
             return 1.0
@@ -109,7 +156,8 @@ class Fingerprint:
                 half = (same + more) // 2
                 same, more = (half, more) if mine[half - 1] == others[half - 1] else (same, half)
             common += int(LENGTHS[same - 1]) if same else 0
-        return min(common, self.length, other.length) / max(self.length, other.length)
+        common = max(common, self._shared(other))
+        return float(min(common, self.length, other.length) / max(self.length, other.length))
 
 
 def _in_order(docs: DataFrame) -> DataFrame:

@@ -33,6 +33,20 @@ def test_likeness():
         assert 0.8 * true - 0.01 <= print_.likeness(fingerprints.Fingerprint(other)) <= true
 
 
+def test_likeness_of_texts_with_scattered_edits():
+    draw = random.Random(2)
+    for size in (600, 3000, 40000):
+        text = "".join(draw.choice("abcdefgh ") for _ in range(size))
+        cuts = [size * k // 6 for k in range(7)]
+        edited = "#".join(text[s + 1 : e] for s, e in zip(cuts, cuts[1:], strict=False))
+        prints = fingerprints.Fingerprint(text), fingerprints.Fingerprint(edited)
+        assert 0.6 <= prints[0].likeness(prints[1]) <= 1
+        assert fingerprints.Fingerprint.parse(str(prints[0])).likeness(prints[1]) == prints[0].likeness(prints[1])
+        moved = fingerprints.Fingerprint(text[size // 2 :] + text[: size // 2])
+        assert prints[0].likeness(moved) > 0.85
+    assert fingerprints.Fingerprint("ten chars.").likeness(fingerprints.Fingerprint("ten c#####")) == 0.5
+
+
 def test_edited_documents(spark, small_documents):
     docs = documents(spark, small_documents)
     rows = sorted(docs.collect(), key=lambda r: (r.doc_id is not None, r.doc_id, r.text is not None, r.text))
