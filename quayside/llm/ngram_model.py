@@ -1,6 +1,6 @@
-"""An interpolated modified Kneser-Ney model of word pairs.
+"""An interpolated modified Kneser-Ney model of two or three words.
 
-Words and pairs of words are known by 64-bit hashes. Tasks count them in arrays, and
+Words, pairs and triples of words are known by 64-bit hashes. Tasks count them in arrays, and
 Spark brings equal hashes together by dealing their range out to buckets. The counts
 end up in one folder that all workers see, as sorted arrays: for each bucket, one of
 hashes and one of counts. Workers map these files into memory, so all tasks of a
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,17 @@ def pair_keys(before: np.ndarray, tokens: np.ndarray, hot: np.ndarray) -> np.nda
     return np.where(cold, before >> _HEAD << _HEAD | keys >> np.uint64(20), keys)
 
 
+def context_keys(before: np.ndarray) -> np.ndarray:
+    """A key for the two tokens before each one."""
+    earlier = np.concatenate([[BEGIN], before[:-1]])[: len(before)]
+    earlier[before == BEGIN] = BEGIN
+    return mix(earlier * np.uint64(0xD1342543DE82EF95) + before)
+
+
+def triple_keys(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    return mix(contexts * np.uint64(0x9FB21C651E98DF25) + tokens)
+
+
 _DEALT = "bucket int, keys binary, others binary, numbers binary"
 _ARROW = pa.schema([("bucket", pa.int32()), *((name, pa.binary()) for name in ("keys", "others", "numbers"))])
 
@@ -71,9 +83,11 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> tuple[int, np.ndarray, np.nd
 
 
 # Numbers kept for each word: how often it occurs, how many different words stand before
-# it, and how many stand behind it exactly once, exactly twice, and more often.
-WORD_NUMBERS = 5
+# it, how many stand behind it exactly once, exactly twice, and more often, and the sum
+# of its pairs' counts. In a model of triples, a pair counts the different words before it.
+WORD_NUMBERS = 6
 _PAIR_TOTALS = np.uint64(0)  # stands among the words for how many pairs occur 1, 2, 3 and 4 times
+_TRIPLE_TOTALS = np.uint64(1)  # the same of triples
 
 
 def _of_chunks(batches: Iterator[pa.RecordBatch], summarise) -> Iterator[pa.RecordBatch]:
@@ -102,6 +116,8 @@ class NgramModel:
     pair_discounts: np.ndarray
     word_discounts: np.ndarray
     unseen: float
+    order: int
+    triple_discounts: np.ndarray
 
     def _find(self, kind: str, keys: np.ndarray, width: int) -> np.ndarray:
         """The stored numbers of sorted keys; zeros for those that aren't there."""
@@ -132,10 +148,20 @@ class NgramModel:
 
         alone = np.maximum(preceding - self.word_discounts[np.minimum(preceding, 3)], 0) / max(self.before, 1)
         alone += self.unseen / (self.words + 1)
-        total = np.maximum(context[:, 0], 1)
-        left = (context[:, 2:] @ self.pair_discounts[1:]) / total
+        total = np.maximum(context[:, 5], 1)
+        left = (context[:, 2:5] @ self.pair_discounts[1:]) / total
         together = np.maximum(pairs - self.pair_discounts[np.minimum(pairs, 3)], 0) / total
-        probability = np.where(context[:, 0] > 0, together + left * alone, alone)
+        probability = np.where(context[:, 5] > 0, together + left * alone, alone)
+        if self.order == 3:
+            contexts = context_keys(before)
+            keys, at = np.unique(triple_keys(contexts, tokens), return_inverse=True)
+            triples = self._find("triples", keys, 1)[at, 0]
+            keys, at = np.unique(contexts, return_inverse=True)
+            context = self._find("contexts", keys, 4)[at]
+            total = np.maximum(context[:, 0], 1)
+            together = np.maximum(triples - self.triple_discounts[np.minimum(triples, 3)], 0) / total
+            left = (context[:, 1:] @ self.triple_discounts[1:]) / total
+            probability = np.where(context[:, 0] > 0, together + left * probability, probability)
         base = (counts + 0.5) / (self.tokens + 0.5 * (self.words + 1))
         sums = lambda x: np.add.reduceat(x, np.r_[0, ends[:-1]]) if len(ends) else x
         return {
@@ -157,12 +183,14 @@ def _discounts(n: np.ndarray) -> np.ndarray:
     return np.r_[0, np.clip(raw, 0.05 * np.arange(1, 4), 0.95 * np.arange(1, 4))]
 
 
-def train(docs: DataFrame, folder: str | None = None) -> NgramModel:
-    """Counts the words and word pairs of all ``docs(text)`` and stores them under ``folder``.
+def train(docs: DataFrame, folder: str | None = None, order: int = 3) -> NgramModel:
+    """Counts the runs of up to ``order`` words, 2 or 3, of all ``docs(text)`` and stores them under ``folder``.
 
     Without a folder, a new one is made in the session's shared checkpoint folder.
     Null texts count as empty ones; an empty table gives a model that knows no word.
     """
+    if order not in (2, 3):
+        raise ValueError("order must be 2 or 3")
     spark = docs.sparkSession
     folder = folder or new_folder(spark, "ngrams")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -202,6 +230,49 @@ def train(docs: DataFrame, folder: str | None = None) -> NgramModel:
 
         return _of_chunks(batches, summarise)
 
+    def triples_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def summarise(tokens: np.ndarray, before: np.ndarray) -> pa.RecordBatch:
+            contexts = context_keys(before)
+            keys = triple_keys(contexts, tokens)
+            keys, counts, contexts, pairs = summed(keys, np.ones(len(keys), np.int64), contexts, np.stack([before, tokens], axis=1))
+            return _deal(buckets, keys, contexts, pairs, counts.astype(np.uint32))
+
+        return _of_chunks(batches, summarise)
+
+    def merged_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Stores a bucket's triples, and passes on what they say about their pairs and contexts."""
+        bucket, contexts, pairs, counts = _gathered(batches)
+        counts = np.frombuffer(counts, np.uint32).astype(np.int64)
+        pairs = pairs.reshape(-1, 2)
+        keys, counts, contexts, pairs = summed(triple_keys(contexts, pairs[:, 1]), counts, contexts, pairs)
+        save(folder, f"triples-keys-{bucket}", keys)
+        save(folder, f"triples-numbers-{bucket}", counts.astype(np.min_scalar_type(max(counts, default=0))))
+        # Nothing but the beginning stands before the first word, so its pairs count as often as they occur.
+        before, tokens = pairs.T
+        keys, often, before, tokens = summed(pair_keys(before, tokens, hot), np.where(before == BEGIN, counts, 1), before, tokens)
+        yield _deal(buckets, keys, before, tokens, often.astype(np.uint32))
+        numbers = np.stack([counts, counts == 1, counts == 2, counts >= 3], axis=1)
+        of_all = [[(counts == k).sum() for k in range(1, 5)]]
+        contexts, numbers = summed(np.r_[contexts, _TRIPLE_TOTALS], np.concatenate([numbers, of_all]))
+        dealt = _deal(buckets, contexts, contexts, none, numbers.astype(np.uint32))
+        # Contexts go to buckets of their own, behind those of the pairs.
+        yield dealt.set_column(0, _ARROW.field(0), pa.array(dealt.column(0).to_numpy() + buckets, pa.int32()))
+
+    def pairs_or_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = next(batches)
+        batches = chain([first], batches)
+        if first.column(0)[0].as_py() < buckets:
+            yield from merged_pairs(batches)
+            return
+        bucket, contexts, _, numbers = _gathered(batches)
+        contexts, numbers = summed(contexts, np.frombuffer(numbers, np.uint32).reshape(-1, 4).astype(np.int64))
+        of_all = contexts == _TRIPLE_TOTALS
+        save(folder, f"contexts-keys-{bucket - buckets}", contexts[~of_all])
+        save(folder, f"contexts-numbers-{bucket - buckets}", numbers[~of_all].astype(np.min_scalar_type(numbers.max(initial=0))))
+        if of_all.any():
+            numbers = np.pad(numbers[of_all], ((0, 0), (0, WORD_NUMBERS - 4)))
+            yield _deal(buckets, contexts[of_all], contexts[of_all], none, numbers)
+
     def merged_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Stores a bucket's pairs, and passes on what they say about their words."""
         bucket, before, tokens, counts = _gathered(batches)
@@ -210,7 +281,7 @@ def train(docs: DataFrame, folder: str | None = None) -> NgramModel:
         save(folder, f"pairs-keys-{bucket}", keys)
         save(folder, f"pairs-numbers-{bucket}", counts.astype(np.min_scalar_type(max(counts, default=0))))
         numbers = np.zeros((2 * len(keys) + 1, WORD_NUMBERS), np.int32)
-        numbers[: len(keys), 2:] = np.stack([counts == 1, counts == 2, counts >= 3], axis=1)
+        numbers[: len(keys), 2:] = np.stack([counts == 1, counts == 2, counts >= 3, counts], axis=1)
         numbers[len(keys) : -1, 1] = 1
         numbers[-1, :4] = [(counts == k).sum() for k in range(1, 5)]
         words, numbers = summed(np.concatenate([before, tokens, [_PAIR_TOTALS]]), numbers)
@@ -226,20 +297,27 @@ def train(docs: DataFrame, folder: str | None = None) -> NgramModel:
             bucket = row["bucket"]
         words, numbers = summed(np.concatenate(words), np.concatenate(numbers))
         of_pairs = numbers[words == _PAIR_TOTALS, :4].sum(axis=0)
-        words, numbers = words[words != _PAIR_TOTALS], numbers[words != _PAIR_TOTALS]
+        of_triples = numbers[words == _TRIPLE_TOTALS, :4].sum(axis=0)
+        real = (words != _PAIR_TOTALS) & (words != _TRIPLE_TOTALS)
+        words, numbers = words[real], numbers[real]
         save(folder, f"words-keys-{bucket}", words)
         save(folder, f"words-numbers-{bucket}", numbers)
         counts, before = numbers[words != BEGIN, :2].T
-        totals = [counts.sum(), len(counts), before.sum(), *((before == k).sum() for k in range(1, 5)), *of_pairs]
+        totals = [counts.sum(), len(counts), before.sum(), *((before == k).sum() for k in range(1, 5)), *of_pairs, *of_triples]
         yield pa.RecordBatch.from_arrays([pa.array([[int(x) for x in totals]])], ["totals"])
 
-    said = merged(texts.mapInArrow(pairs_of_texts, _DEALT), merged_pairs, _DEALT)
+    if order == 2:
+        said = merged(texts.mapInArrow(pairs_of_texts, _DEALT), merged_pairs, _DEALT)
+    else:
+        triples = merged(texts.mapInArrow(triples_of_texts, _DEALT), merged_triples, _DEALT)
+        both = triples.union(every).union(every.withColumn("bucket", F.col("bucket") + buckets))
+        said = both.repartitionById(2 * buckets, F.col("bucket")).mapInArrow(pairs_or_contexts, _DEALT)
     totals = merged(said.union(counted), stored_words, "totals array<long>").collect()  # a row for each bucket
     tokens, words, before, *counts = np.sum([row[0] for row in totals], axis=0).tolist()
-    of_words, of_pairs = _discounts(np.array(counts[:4])), _discounts(np.array(counts[4:]))
+    of_words, of_pairs = _discounts(np.array(counts[:4])), _discounts(np.array(counts[4:8]))
     often = words - counts[0] - counts[1]
     unseen = of_words[1:] @ [counts[0], counts[1], often] / before if before else 1.0
-    return NgramModel(folder, buckets, hot, tokens, words, before, of_pairs, of_words, float(unseen))
+    return NgramModel(folder, buckets, hot, tokens, words, before, of_pairs, of_words, float(unseen), order, _discounts(np.array(counts[8:])))
 
 
 def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:

@@ -71,10 +71,10 @@ def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Log10 probabilities of all documents under a word-pair model trained on four fifths of them."""
+    """Log10 probabilities of all documents under a model of three words trained on four fifths of them."""
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(_id_remainder(5) == 1, F.lit(False))
-    model = ngram_model.train(docs.where(~held_out))
+    model = ngram_model.train(docs.where(~held_out), order=3)
     return ngram_model.score_documents(docs, model).withColumn("held_out", held_out)
 
 

@@ -119,6 +119,17 @@ def test_held_out_documents_are_likelier_than_by_single_words(spark, small_docum
     assert all(math.isfinite(r.score) for r in ngram_model.score_documents(documents(spark, small_documents), empty).collect())
 
 
+def test_three_words_tell_more_than_two(spark):
+    texts = ["a x b", "c x d"] * 20
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    asked = spark.createDataFrame([(0, "a x b"), (1, "a x d")], "doc_id long, text string")
+    two, three = (
+        {r.doc_id: r.score for r in ngram_model.score_documents(asked, ngram_model.train(docs, order=order)).collect()}
+        for order in (2, 3)
+    )
+    assert math.isclose(two[0], two[1]) and three[0] > three[1] + 0.5 and three[0] > two[0]
+
+
 def test_languages_of_held_out_documents(spark, small_documents):
     docs = spark.read.parquet(small_documents).select("doc_id", "text", "lang")
     model = language.fit(docs.where("doc_id % 3 <> 1"))
