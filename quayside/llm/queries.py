@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 from quayside.llm import (
     boilerplate,
     contamination,
+    conversations,
     fingerprints,
+    hard_negatives,
     language,
     ngram_model,
     pieces,
     pseudonyms,
     repeats,
     sharding,
+    similar_vectors,
     simhash,
 )
+from quayside.session import materialize
 
 # Pseudonyms can be undone with the key. Jobs on real data pass one of their own.
 EXAMPLE_KEY = b"an example, not a secret"
@@ -101,3 +105,41 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = F.coalesce(_id_remainder(3) == 1, F.lit(False))
     model = language.fit(docs.where(~held_out))
     return language.identify(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
+
+
+def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of embeddings that are linked by a cosine of 0.9 or more."""
+    return similar_vectors.near_duplicates(_table(spark, sf_dir, "embeddings"))
+
+
+def mined_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every embedding whose id is divisible by 100."""
+    return hard_negatives.hard_negatives(embeddings, F.col("vec_id") % 100 == 0)
+
+
+def conversation_repairs(turns: DataFrame, conv_ids: DataFrame) -> DataFrame:
+    """The faults of the conversations ``conv_ids``, and a digest of their cheapest repair.
+
+    ``audit`` holds the initials of the edits and ``repaired_sha256`` the hash of the
+    repaired turns, a line each. Conversations without turns have no faults or edits.
+    """
+    rows = materialize(conversations.judged(turns))
+    line = F.when(F.col("edit") != conversations.DELETE, F.concat("role", F.lit(":"), "text"))
+    steps = F.array_sort(F.collect_list(F.struct("step", "edit", line.alias("line"))))
+    repairs = (
+        conversations.cheapest_repairs(rows)
+        .groupBy("conv_id")
+        .agg(F.sum("cost").alias("cost"), steps.alias("steps"))
+        .select("conv_id", "cost", F.array_join("steps.edit", "").alias("audit"), F.array_join("steps.line", "\n").alias("repaired"))
+    )
+    counts = conversations.fault_counts(rows)
+    known = conv_ids.select(F.col("conv_id").alias("id")).distinct()
+    found = known.join(counts, F.col("id").eqNullSafe(counts.conv_id), "left").drop("conv_id")
+    found = found.join(repairs, F.col("id").eqNullSafe(repairs.conv_id), "left").drop("conv_id")
+    numbers = ["gaps", *conversations.FAULTS, "illegal", "cost"]
+    return found.select(
+        F.col("id").alias("conv_id"),
+        *(F.coalesce(c, F.lit(0)).alias(c) for c in numbers),
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.sha2(F.coalesce("repaired", F.lit("")), 256).alias("repaired_sha256"),
+    )
