@@ -195,7 +195,9 @@ def cheapest_repairs(rows: DataFrame) -> DataFrame:
         .agg(F.array_sort(F.collect_list("piece")).alias("pieces"))
         .select("conv_id", F.col("pieces")[0]["place"].alias("begin"), F.col("pieces.letters").alias("letters"))
     )
-    edits = whole.select("begin", "letters").mapInArrow(_planned, "begin long, step long, edit string, cost long, place long, new_role string")
+    # Letters take few bytes but much work, so they are dealt to as many tasks as a shuffle has.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edits = whole.select("begin", "letters").repartition(tasks).mapInArrow(_planned, "begin long, step long, edit string, cost long, place long, new_role string")
     # An inserted turn has no place; it takes its conversation from the first one.
     said = rows.select(F.col("place").alias("said_at"), "role", "text")
     named = rows.select(F.col("place").alias("begin"), "conv_id")
