@@ -34,6 +34,9 @@ _STRICT_INTEGER = "^ *[+-]?[0-9]+ *\\z"
 REFUSE_FIELD_COUNT = "field_count"
 REFUSE_BAD_INTEGER = "bad_integer"
 REFUSE_TOO_LONG = "value_too_long"
+REFUSE_ENCODING = "invalid_utf8"
+# Refusals of a line that can't be parsed, as opposed to a value that doesn't fit the table.
+PARSE_REFUSALS = [REFUSE_FIELD_COUNT, REFUSE_BAD_INTEGER, REFUSE_ENCODING]
 
 
 def record_text(line: Column) -> Column:

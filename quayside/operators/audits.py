@@ -112,7 +112,7 @@ def states_of(parsed: DataFrame) -> DataFrame:
     ``parse_error`` or ``value_too_long``), ``first_bad_line`` and
     ``lenient_too_long``.
     """
-    parse_error = F.col("refusal").isin(cf.REFUSE_FIELD_COUNT, cf.REFUSE_BAD_INTEGER)
+    parse_error = F.col("refusal").isin(cf.PARSE_REFUSALS)
     return parsed.groupBy("object_key").agg(
         F.count(F.lit(1)).alias("data_lines"),
         F.count_if(~F.col("blank")).alias("lenient_rows"),

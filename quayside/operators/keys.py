@@ -1,6 +1,10 @@
 """Dense positions and running totals over a global order, without a single task.
 
-``row_number()`` over an unpartitioned window would pull every row into one
+:func:`positions` numbers rows by a whole-numbered column. It cuts the column's range at
+fixed values, so that any job puts a row into the same part: one counts the rows of each
+part, and the next numbers them within it. Nothing is stored.
+
+:func:`dense_index` and :func:`running_total` take any order. ``row_number()`` over an unpartitioned window would pull every row into one
 task. Instead rows are range-partitioned on the order and sorted inside each
 partition; each row's position inside its partition comes from
 ``monotonically_increasing_id`` (whose low 33 bits count rows within the
@@ -16,6 +20,9 @@ also means a lost executor never changes which partition a row is in.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,6 +49,35 @@ def _ranged(df: DataFrame, order: list[Column | str], num_partitions: int | None
     )
 
 
+def positions(
+    df: DataFrame, order: str, name: str, within: tuple[str, ...] = (), num_partitions: int | None = None
+) -> DataFrame:
+    """Add ``name``: the row's place, from 0, in the order of the whole numbers in ``order``.
+
+    Rows are numbered separately for each combination of the columns ``within``. Rows
+    with the same number get distinct places in an arbitrary order. The column
+    ``order`` is read twice more than the others, to cut its range and to count the
+    parts; a group that holds most rows is cut as finely as all rows are.
+    """
+    n = _partitions(df, num_partitions)
+    shares = [k / n for k in range(1, n)] or [0.5]
+    cuts = df.agg(F.percentile_approx(order, shares, 100 * n)).first()[0] or [0]
+    limits = [-math.inf, *sorted({float(cut) for cut in cuts}), math.inf]
+    cut = Bucketizer(splits=limits, inputCol=order, outputCol=_PART, handleInvalid="keep").transform(df)
+    parts = [*within, _PART]
+    counts = cut.groupBy(*parts).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*within).orderBy(_PART)
+    counts = counts.select(*parts, (F.sum("_n").over(earlier) - F.col("_n")).alias("_offset"))
+    place = F.row_number().over(Window.partitionBy(*parts).orderBy(order)) - 1
+    # Without groups there is a row for each part; else Spark decides by size how to join.
+    return (
+        cut.withColumn(_POS, place)
+        .join(counts if within else F.broadcast(counts), parts)
+        .withColumn(name, F.col("_offset") + F.col(_POS))
+        .drop(_PART, _POS, "_offset")
+    )
+
+
 def dense_index(
     df: DataFrame,
     order: list[Column | str],

@@ -7,6 +7,8 @@ columns come out right, and later arrivals replace earlier counts.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +18,7 @@ from quayside import schemas
 from quayside.functions import csv_fields as cf
 from quayside.operators import columns
 from quayside.operators.sizing import broadcast_if_small
-from quayside.session import materialize
+from quayside.session import stored
 from quayside.sources import landing
 from quayside.sources.tables import Landing
 
@@ -38,8 +40,9 @@ class Curated:
     left_out: DataFrame
 
 
-def curate(land: Landing) -> Curated:
-    """Curate all listed objects.
+@contextmanager
+def curate(land: Landing) -> Iterator[Curated]:
+    """Curate all listed objects, in tables to be read within the ``with`` block.
 
     For each key the line of the latest arrival counts; ties go to the largest
     object key, then the largest line number. Lines that a strict load would refuse
@@ -63,26 +66,27 @@ def curate(land: Landing) -> Curated:
         "object_key", "arrived_at", "line_no", "line", *landing.strict_values(schemas.DATA_COLUMNS), "refusal"
     )
     no_key = F.greatest(*(F.col(c).isNull() for c in schemas.NATURAL_KEY))
-    judged = materialize(
+    judged = (
         parsed.withColumn("reason", F.coalesce("refusal", F.when(no_key, NULL_KEY)))
         .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
         .transform(columns.cut_codes, schemas.RAW)
     )
     counts = ["geographic_count", "economic_count"]
     latest = F.max(F.struct("arrived_at", "object_key", "line_no", *counts)).alias("last")
-    rows = judged.where("reason IS NULL").groupBy(*schemas.NATURAL_KEY).agg(latest)
-    return Curated(
-        rows.select(*schemas.NATURAL_KEY, *(F.col("last")[c].alias(c) for c in [*counts, "object_key", "line_no"])),
-        judged.where("reason IS NOT NULL").select("object_key", "line_no", "line", "reason"),
-        heads.where("places IS NULL").select("object_key", "header"),
-    )
+    with stored(judged) as judged:  # parsed once for both tables
+        rows = judged.where("reason IS NULL").groupBy(*schemas.NATURAL_KEY).agg(latest)
+        yield Curated(
+            rows.select(*schemas.NATURAL_KEY, *(F.col("last")[c].alias(c) for c in [*counts, "object_key", "line_no"])),
+            judged.where("reason IS NOT NULL").select("object_key", "line_no", "line", "reason"),
+            heads.where("places IS NULL").select("object_key", "header"),
+        )
 
 
 def write_curated(land: Landing, folder: str) -> None:
     """Write ``units`` (partitioned by year), ``set_aside`` and ``left_out`` as new tables under ``folder``."""
-    found = curate(land)
-    # Rows of a year go to a few tasks, split further where a year is large.
-    units = found.rows.hint("rebalance", F.col("observation_year"))
-    units.write.partitionBy("observation_year").parquet(f"{folder}/units")
-    found.set_aside.write.parquet(f"{folder}/set_aside")
-    found.left_out.write.parquet(f"{folder}/left_out")
+    with curate(land) as found:
+        # Rows of a year go to a few tasks, split further where a year is large.
+        units = found.rows.hint("rebalance", F.col("observation_year"))
+        units.write.partitionBy("observation_year").parquet(f"{folder}/units")
+        found.set_aside.write.parquet(f"{folder}/set_aside")
+        found.left_out.write.parquet(f"{folder}/left_out")

@@ -10,8 +10,8 @@
 * :func:`raw_ingest_with_quarantine`: every good line of every object into the
   raw table, refused lines into a quarantine table, published together.
 
-Every job validates every field of every line with one aggregate over
-materialized rows before anything is written, and publishes with one rename.
+Every job validates every field of every line before anything is published, and
+publishes with one rename.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quayside import schemas
@@ -28,7 +28,7 @@ from quayside.functions import csv_fields as cf
 from quayside.functions.values import load_time_literal
 from quayside.operators import columns, keys
 from quayside.operators.sizing import broadcast_if_small
-from quayside.session import materialize
+from quayside.session import stored
 from quayside.sinks.folder import DATA, FolderTable, LoadRejected
 from quayside.sources import csv_files, landing
 from quayside.sources.tables import Landing
@@ -67,16 +67,20 @@ def _object_data(land: Landing, key: str) -> DataFrame:
     return landing.data_lines(landing.object_lines(land.lines, key))
 
 
-def _raw_reason(rows: DataFrame) -> tuple[str, int] | None:
-    """(reason, first bad line) over strictly parsed rows with 100-character refusals."""
-    verdict = rows.agg(
-        F.count_if(F.col("refusal").isin(cf.REFUSE_FIELD_COUNT, cf.REFUSE_BAD_INTEGER)).alias("parse"),
-        F.count_if(F.col("refusal").isNotNull()).alias("bad"),
-        F.min(F.when(F.col("refusal").isNotNull(), F.col("line_no"))).alias("first"),
-    ).first()
-    if verdict["bad"] == 0:
-        return None
-    return (PARSE_ERROR if verdict["parse"] else cf.REFUSE_TOO_LONG), verdict["first"]
+def _refuse(name: str, bad: int, unparsed: int, first: int | None) -> None:
+    """Raise if a strict load met ``bad`` refused lines, of which ``unparsed`` can't be parsed."""
+    if bad:
+        raise LoadRejected(PARSE_ERROR if unparsed else cf.REFUSE_TOO_LONG, f"{name} line {first}")
+
+
+def _refusals() -> list[Column]:
+    """Aggregates over strictly parsed rows with 100-character refusals, in the order of :func:`_refuse`."""
+    refused = F.col("refusal").isNotNull()
+    return [
+        F.count_if(refused).alias("bad"),
+        F.count_if(F.col("refusal").isin(cf.PARSE_REFUSALS)).alias("unparsed"),
+        F.min(F.when(refused, F.col("line_no"))).alias("first"),
+    ]
 
 
 def raw_rows(numbered: DataFrame, at: str | dt.datetime | None) -> DataFrame:
@@ -94,10 +98,10 @@ def raw_ingest(land: Landing, uri: str, target: FolderTable, at: str | dt.dateti
 
     Raises :class:`~quayside.sources.landing.ObjectNotFound` for a missing
     object and :class:`~quayside.sinks.folder.LoadRejected` when any line is
-    refused; in both cases nothing is written.
+    refused; in both cases nothing is published.
     """
     target.create_if_absent(schemas.RAW)
-    return _ingest(_object_data(land, _require(land, uri)), uri, target, at)
+    return _ingest(landing.object_lines(land.lines, _require(land, uri)), uri, target, at)
 
 
 def raw_ingest_file(spark: SparkSession, path: str, target: FolderTable, at: str | dt.datetime | None = None) -> LoadResult:
@@ -107,21 +111,30 @@ def raw_ingest_file(spark: SparkSession, path: str, target: FolderTable, at: str
     that doesn't exist is an error, an empty file adds nothing.
     """
     target.create_if_absent(schemas.RAW)
-    lines = csv_files.join_quoted(csv_files.object_lines(spark, path))
-    return _ingest(landing.data_lines(lines), path, target, at)
-
-
-def _ingest(data: DataFrame, name: str, target: FolderTable, at: str | dt.datetime | None) -> LoadResult:
-    """Append data lines to the raw table, keys in order of ``line_no``; refuse all if one is bad."""
-    parsed = landing.strict_rows(data, keep=["object_key", "line_no"], code_limit=schemas.CODE_LENGTH)
-    start = keys.next_key(target.read(schema=schemas.RAW))
-    numbered = keys.dense_index(parsed, ["line_no"], "record_id", start=start)
-    bad = _raw_reason(numbered)
-    if bad is not None:
-        raise LoadRejected(bad[0], f"{name} line {bad[1]}")
-    count = numbered.count()
-    keys.check_key_range(start, count)
-    target.append(raw_rows(numbered, at), tag="raw", expected_rows=count)
+    return _ingest(csv_files.object_lines(spark, path, join_breaks=True), path, target, at)
+
+
+def _ingest(lines: DataFrame, name: str, target: FolderTable, at: str | dt.datetime | None) -> LoadResult:
+    """Append an object's lines, header first, to the raw table; refuse all if one is bad.
+
+    Lines are numbered before they are parsed, and parsed once, on their way into the
+    staged files. What the parser refused is counted there too, and decides whether the
+    files are published.
+    """
+    state = target.state()
+    start = (target.largest("record_id", schemas.RAW) or 0) + 1
+    numbered = keys.positions(lines, "line_no", "place").withColumn("record_id", F.col("place") + (start - 1))
+    parsed = landing.strict_rows(numbered, keep=["line_no", "place", "record_id"], code_limit=schemas.CODE_LENGTH)
+    # The header, at place 0, can say anything in valid UTF-8.
+    refusal = F.when((F.col("place") > 0) | (F.col("refusal") == cf.REFUSE_ENCODING), F.col("refusal"))
+    seen = Observation()
+    rows = parsed.withColumn("refusal", refusal).observe(seen, *_refusals()).where("place > 0")
+
+    def check(landed: dict[str, int]) -> None:
+        _refuse(name, **seen.get)
+        keys.check_key_range(start, landed[DATA])
+
+    count = target.append(raw_rows(rows, at), tag="raw", based_on=state, check=check)
     return LoadResult(count, start if count else None, start + count - 1 if count else None)
 
 
@@ -221,49 +234,49 @@ def raw_upsert_natural_key(
     at = at if at is not None else dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     obj = _require(land, uri)
     parsed = landing.strict_rows(_object_data(land, obj), keep=["object_key", "line_no"], code_limit=schemas.CODE_LENGTH)
-    parsed = materialize(parsed)
-    bad = _raw_reason(parsed)
-    if bad is not None:
-        raise LoadRejected(bad[0], f"{uri} line {bad[1]}")
-    rows = parsed.transform(columns.rename_columns).transform(columns.cut_codes, schemas.RAW)
-    full = _full_key(rows, key)
-    last = (
-        rows.filter(full)
-        .groupBy(*key)
-        .agg(F.max(F.struct("line_no", "geographic_count", "economic_count")).alias("_last"))
-        .select(*key, "_last.line_no", "_last.geographic_count", "_last.economic_count")
-    )
-    current = target.read(schema=schemas.RAW)
-    # one row per key of the object: the small side of both joins with the table
-    last = broadcast_if_small(last)
-    matched = current.join(last.select(*key), key, "left_semi").select(*key).distinct()
-    stamp = load_time_literal(at)
-    updates = broadcast_if_small(last.join(matched, key, "left_semi"))
-    updated = (
-        current.alias("c")
-        .join(updates.alias("u"), key, "left")
-        .select(
-            "record_id",
-            *key,
-            *[
-                F.when(F.col("u.line_no").isNotNull(), F.col(f"u.{c}")).otherwise(F.col(f"c.{c}")).alias(c)
-                for c in ("geographic_count", "economic_count")
-            ],
-            F.when(F.col("u.line_no").isNotNull(), stamp).otherwise(F.col("c.ingestion_timestamp")).alias("ingestion_timestamp"),
+    state = target.state()
+    with stored(parsed) as parsed:
+        _refuse(uri, *parsed.agg(*_refusals()).first())
+        rows = parsed.transform(columns.rename_columns).transform(columns.cut_codes, schemas.RAW)
+        full = _full_key(rows, key)
+        last = (
+            rows.filter(full)
+            .groupBy(*key)
+            .agg(F.max(F.struct("line_no", "geographic_count", "economic_count")).alias("_last"))
+            .select(*key, "_last.line_no", "_last.geographic_count", "_last.economic_count")
         )
-    )
-    inserts = (
-        rows.filter(~full)
-        .unionByName(rows.join(last.join(matched, key, "left_anti").select(*key, "line_no"), [*key, "line_no"], "left_semi"))
-    )
-    start = keys.next_key(current)
-    numbered = keys.dense_index(inserts, ["line_no"], "record_id", start=start)
-    inserted = numbered.transform(columns.add_ingestion_timestamp, at).transform(columns.select_target_order, schemas.RAW)
-    n_new = inserted.count()
-    keys.check_key_range(start, n_new)
-    merged = updated.transform(columns.select_target_order, schemas.RAW).unionByName(inserted)
-    target.overwrite(merged, tag="upsert")
-    return LoadResult(n_new, start if n_new else None, start + n_new - 1 if n_new else None)
+        current = target.read(schema=schemas.RAW)
+        # one row per key of the object: the small side of both joins with the table
+        last = broadcast_if_small(last)
+        matched = current.join(last.select(*key), key, "left_semi").select(*key).distinct()
+        stamp = load_time_literal(at)
+        updates = broadcast_if_small(last.join(matched, key, "left_semi"))
+        updated = (
+            current.alias("c")
+            .join(updates.alias("u"), key, "left")
+            .select(
+                "record_id",
+                *key,
+                *[
+                    F.when(F.col("u.line_no").isNotNull(), F.col(f"u.{c}")).otherwise(F.col(f"c.{c}")).alias(c)
+                    for c in ("geographic_count", "economic_count")
+                ],
+                F.when(F.col("u.line_no").isNotNull(), stamp).otherwise(F.col("c.ingestion_timestamp")).alias("ingestion_timestamp"),
+            )
+        )
+        inserts = (
+            rows.filter(~full)
+            .unionByName(rows.join(last.join(matched, key, "left_anti").select(*key, "line_no"), [*key, "line_no"], "left_semi"))
+        )
+        start = (target.largest("record_id", schemas.RAW) or 0) + 1
+        with stored(inserts) as inserts:
+            n_new = inserts.count()
+            keys.check_key_range(start, n_new)
+            numbered = keys.positions(inserts, "line_no", "place").withColumn("record_id", F.col("place") + start)
+            inserted = numbered.transform(columns.add_ingestion_timestamp, at).transform(columns.select_target_order, schemas.RAW)
+            merged = updated.transform(columns.select_target_order, schemas.RAW).unionByName(inserted)
+            target.overwrite(merged, tag="upsert", based_on=state)
+        return LoadResult(n_new, start if n_new else None, start + n_new - 1 if n_new else None)
 
 
 def raw_ingest_with_quarantine(
@@ -280,19 +293,17 @@ def raw_ingest_with_quarantine(
     parsed = landing.strict_rows(
         landing.data_lines(lines), keep=["object_key", "line_no", "line"], code_limit=schemas.CODE_LENGTH
     )
-    parsed = materialize(parsed)
-    accepted = parsed.filter(F.col("refusal").isNull()).drop("line")
-    refused = parsed.filter(F.col("refusal").isNotNull()).select(
-        "object_key", "line_no", "line", F.col("refusal").alias("reason")
-    )
-    start = keys.next_key(target.read(schema=schemas.RAW))
-    numbered = keys.dense_index(accepted, ["object_key", "line_no"], "record_id", start=start)
-    count = numbered.count()
-    keys.check_key_range(start, count)
-    target.load(
-        {DATA: raw_rows(numbered, at), QUARANTINE: refused},
-        kind="delta",
-        tag="quarantine",
-        expected={DATA: count},
-    )
+    state = target.state()
+    start = (target.largest("record_id", schemas.RAW) or 0) + 1
+    with stored(parsed.withColumn("line", F.when(F.col("refusal").isNotNull(), F.col("line")))) as parsed:
+        accepted = parsed.where("refusal IS NULL").drop("line", "refusal")
+        refused = parsed.where("refusal IS NOT NULL").select("object_key", "line_no", "line", F.col("refusal").alias("reason"))
+        counts = accepted.groupBy("object_key").agg(F.count(F.lit(1)).alias("rows"))
+        before = broadcast_if_small(keys.running_total(counts, ["object_key"], "rows", "before").drop("rows"))
+        placed = keys.positions(accepted, "line_no", "place", within=("object_key",)).join(before, "object_key")
+        numbered = placed.withColumn("record_id", F.col("place") + F.col("before") + start)
+        members = {DATA: raw_rows(numbered, at), QUARANTINE: refused}
+        count = accepted.count()
+        keys.check_key_range(start, count)
+        target.load(members, "delta", "quarantine", {DATA: count}, based_on=state)
     return LoadResult(count, start if count else None, start + count - 1 if count else None)

@@ -97,18 +97,15 @@ def staging_rows(
 
 
 def assign_surrogate_key(spark: SparkSession, folder: str, key: str = FULL_EXPORT_KEY) -> DataFrame:
-    """One object's strict rows numbered in file order after the target's largest key."""
-    raw = read_table(spark, folder, "raw_units")
-    rows = landing.strict_rows(
-        landing.data_lines(_object(spark, folder, key)), keep=["object_key", "line_no"]
-    )
-    bad = landing.first_refusal(rows)
-    if bad is not None:
-        raise landing.ScanRefused(*bad)
-    start = keys.next_key(raw)
-    numbered = keys.dense_index(rows, ["line_no"], "record_id", start=start)
-    keys.check_key_range(start, numbered.count())
-    return columns.rename_columns(numbered).select("record_id", *schemas.DATA_COLUMNS)
+    """One object's strict rows numbered in file order after the target's largest key.
+
+    Lines are parsed as the result is computed, which fails if one is refused.
+    """
+    start = keys.next_key(read_table(spark, folder, "raw_units"))
+    placed = keys.positions(_object(spark, folder, key), "line_no", "place").where("place > 0")
+    numbered = placed.withColumn("record_id", F.col("place") + (start - 1))
+    rows = landing.require_accepted(landing.strict_rows(numbered, keep=["object_key", "line_no", "record_id"]))
+    return columns.rename_columns(rows).select("record_id", *schemas.DATA_COLUMNS)
 
 
 def check_primary_key(

@@ -10,9 +10,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.filesystem import Files
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
@@ -42,3 +46,20 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+@contextmanager
+def stored(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` written to a new folder, for jobs that read it several times; it is removed afterwards.
+
+    Unlike a checkpoint, it takes no room once the block that needs it has ended.
+    """
+    spark = df.sparkSession
+    folder = work_folder(spark, "scratch")
+    try:
+        df.write.parquet(folder)
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        files = Files(spark)
+        if files.exists(folder):
+            files.delete(folder)

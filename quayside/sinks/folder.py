@@ -17,20 +17,28 @@ published together by the same rename.
 
 Rename is atomic on HDFS and local file systems; on object stores it is a
 copy, so there the table should live on a file system with atomic rename.
-The sequence number assumes one writer at a time.
+
+Each load takes the next sequence number by creating a file of that name under
+``_claims``, which only one writer can do. A load that depends on the table's rows,
+such as one whose keys continue after the largest, passes the table's state that it
+started from, and is refused if another load was published in the meantime.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside.filesystem import Files
+
 DATA = "data"
+CLAIMS = "_claims"
 _LOAD = re.compile(r"^(base|delta)-(\d{12})(?:-(.*))?$")
 
 
@@ -42,6 +50,10 @@ class LoadRejected(RuntimeError):
         self.reason = reason
 
 
+class ConcurrentLoad(RuntimeError):
+    """Another load was published while this one was made from the rows before it."""
+
+
 @dataclass
 class StagedLoad:
     """A load written but not yet visible."""
@@ -50,44 +62,6 @@ class StagedLoad:
     rows: dict[str, int] = field(default_factory=dict)
 
 
-class Files:
-    """The few Hadoop file-system calls a folder table needs."""
-
-    def __init__(self, spark: SparkSession):
-        self._jvm = spark.sparkContext._jvm
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-
-    def _path(self, path: str):
-        p = self._jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self._conf), p
-
-    def exists(self, path: str) -> bool:
-        fs, p = self._path(path)
-        return bool(fs.exists(p))
-
-    def mkdirs(self, path: str) -> None:
-        fs, p = self._path(path)
-        fs.mkdirs(p)
-
-    def children(self, path: str) -> list[str]:
-        fs, p = self._path(path)
-        if not fs.exists(p):
-            return []
-        return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-
-    def rename(self, src: str, dst: str) -> None:
-        fs, s = self._path(src)
-        _, d = self._path(dst)
-        if fs.exists(d):
-            raise FileExistsError(dst)
-        if not fs.rename(s, d):
-            raise OSError(f"rename {src} -> {dst} failed")
-
-    def delete(self, path: str) -> None:
-        fs, p = self._path(path)
-        fs.delete(p, True)
-
-
 class FolderTable:
     """A Parquet folder table with atomic appends and overwrites."""
 
@@ -114,14 +88,6 @@ class FolderTable:
     def exists(self) -> bool:
         return any(kind == "base" for kind, *_ in self._loads())
 
-    def published_tags(self) -> set[str]:
-        """Tags of all finished loads (a load's tag names what it loaded).
-
-        Loads whose rows a newer base has replaced count too: they are done, and
-        a resumed run must not repeat them.
-        """
-        return {tag for _, _, tag, _ in self._loads() if tag}
-
     # -- create and read ----------------------------------------------------
 
     def create_if_absent(self, schema: StructType) -> bool:
@@ -133,7 +99,11 @@ class FolderTable:
         if self.exists():
             return False
         staged = self.stage({DATA: self.spark.createDataFrame([], schema)})
-        self.publish(staged, kind="base", seq=0)
+        try:
+            self.publish(staged, kind="base", based_on=())
+        except ConcurrentLoad:
+            self.discard(staged)
+            return False
         return True
 
     def schema(self, member: str = DATA) -> StructType:
@@ -151,7 +121,7 @@ class FolderTable:
                 out.append(p)
         return out
 
-    def read(self, member: str = DATA, schema: StructType | None = None) -> DataFrame:
+    def read(self, member: str = DATA, schema: StructType | str | None = None) -> DataFrame:
         """The visible rows of ``member``; for members other than the data, those of all finished loads."""
         paths = self._member_paths(member)
         if schema is None:
@@ -185,14 +155,39 @@ class FolderTable:
             raise
         return staged
 
-    def next_sequence(self) -> int:
-        loads = self._loads()
-        return (loads[-1][1] + 1) if loads else 0
+    def state(self) -> tuple[str, ...]:
+        """The names of all published loads, which tell whether another one was added."""
+        return tuple(name for *_, name in self._loads())
 
-    def publish(self, staged: StagedLoad, kind: str = "delta", tag: str | None = None, seq: int | None = None) -> str:
-        """Make a staged load visible with one rename; returns the load folder name."""
-        if seq is None:
-            seq = self.next_sequence()
+    def largest(self, column: str, schema: StructType) -> int | None:
+        """The largest value of a whole-numbered column, from the statistics in the files' footers."""
+        paths = self._member_paths(DATA)
+        if not paths:
+            return None
+        # Spark takes aggregates from footers in its newer Parquet reader only.
+        session = self.spark.newSession()
+        session.conf.set("spark.sql.sources.useV1SourceList", "")
+        session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+        return session.read.schema(schema).parquet(*paths).agg(F.max(column)).first()[0]
+
+    def _next_sequence(self) -> int:
+        # A writer that stopped between its claim and its publish leaves a number unused.
+        claimed = [int(name) for name in self._files.names(f"{self.path}/{CLAIMS}") if name.isdigit()]
+        return max([-1, *claimed, *(seq for _, seq, *_ in self._loads())]) + 1
+
+    def publish(
+        self, staged: StagedLoad, kind: str = "delta", tag: str | None = None, based_on: tuple[str, ...] | None = None
+    ) -> str:
+        """Make a staged load visible with one rename; returns the load folder name.
+
+        With ``based_on``, a :meth:`state` of the table, :class:`ConcurrentLoad` is raised
+        if anything was published since, or is being published now.
+        """
+        while not self._files.create_new(f"{self.path}/{CLAIMS}/{(seq := self._next_sequence()):012d}"):
+            if based_on is not None:
+                raise ConcurrentLoad(self.path)
+        if based_on is not None and self.state() != based_on:
+            raise ConcurrentLoad(self.path)
         name = f"{kind}-{seq:012d}" + (f"-{tag}" if tag else "")
         self._files.rename(staged.folder, f"{self.path}/{name}")
         return name
@@ -202,9 +197,16 @@ class FolderTable:
         if self._files.exists(staged.folder):
             self._files.delete(staged.folder)
 
-    def append(self, df: DataFrame, tag: str | None = None, expected_rows: int | None = None) -> int:
+    def append(
+        self,
+        df: DataFrame,
+        tag: str | None = None,
+        expected_rows: int | None = None,
+        based_on: tuple[str, ...] | None = None,
+        check: Callable[[dict[str, int]], None] | None = None,
+    ) -> int:
         """Append ``df`` as one all-or-nothing load; returns the rows added."""
-        return self.load({DATA: df}, kind="delta", tag=tag, expected={DATA: expected_rows})[DATA]
+        return self.load({DATA: df}, "delta", tag, {DATA: expected_rows}, based_on, check)[DATA]
 
     def compact(self, schema: StructType | None = None) -> int:
         """Rewrite the visible rows as one new base load, in one step.
@@ -212,12 +214,19 @@ class FolderTable:
         Many small appends leave many small files; readers then open them
         all. The old load folders stay in place (only hidden by the new base).
         """
+        state = self.state()
         rows = self.read(schema=schema)
-        return self.overwrite(rows, tag="compact", expected_rows=rows.count())
+        return self.overwrite(rows, "compact", rows.count(), based_on=state)
 
-    def overwrite(self, df: DataFrame, tag: str | None = None, expected_rows: int | None = None) -> int:
+    def overwrite(
+        self,
+        df: DataFrame,
+        tag: str | None = None,
+        expected_rows: int | None = None,
+        based_on: tuple[str, ...] | None = None,
+    ) -> int:
         """Replace the table's rows with ``df`` in one step; old rows stay on failure."""
-        return self.load({DATA: df}, kind="base", tag=tag, expected={DATA: expected_rows})[DATA]
+        return self.load({DATA: df}, "base", tag, {DATA: expected_rows}, based_on)[DATA]
 
     def load(
         self,
@@ -225,8 +234,14 @@ class FolderTable:
         kind: str = "delta",
         tag: str | None = None,
         expected: dict[str, int | None] | None = None,
+        based_on: tuple[str, ...] | None = None,
+        check: Callable[[dict[str, int]], None] | None = None,
     ) -> dict[str, int]:
-        """Stage, check the landed row counts against ``expected``, publish."""
+        """Stage, check the landed row counts against ``expected``, publish.
+
+        ``check`` is called with the rows that landed before they are published, and
+        refuses the load by raising. For ``based_on`` see :meth:`publish`.
+        """
         if kind == "base" and self.exists():
             members = members | {DATA: _declared(members[DATA], self.schema())}
         staged = self.stage(members)
@@ -234,7 +249,9 @@ class FolderTable:
             for member, want in (expected or {}).items():
                 if want is not None and staged.rows.get(member) != want:
                     raise LoadRejected("row_count", f"{member}: wrote {staged.rows.get(member)}, expected {want}")
-            self.publish(staged, kind=kind, tag=tag)
+            if check is not None:
+                check(staged.rows)
+            self.publish(staged, kind=kind, tag=tag, based_on=based_on)
         except BaseException:
             self.discard(staged)
             raise
@@ -280,13 +297,14 @@ def append_keyed(table: FolderTable, df: DataFrame, key: str = "record_id", tag:
     published; on any violation the staging folder is removed and nothing
     becomes visible.
     """
+    state = table.state()
     staged = table.stage({DATA: df})
     try:
         landed = table.spark.read.parquet(f"{staged.folder}/{DATA}")
         bad = key_violations(landed, table.read(), key).limit(1).collect()
         if bad:
             raise LoadRejected(bad[0]["violation"], f"{key}={bad[0][key]}")
-        table.publish(staged, tag=tag)
+        table.publish(staged, tag=tag, based_on=state)
     except BaseException:
         table.discard(staged)
         raise

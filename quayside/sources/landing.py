@@ -124,13 +124,16 @@ def fence(df: DataFrame) -> DataFrame:
 
 
 def split_line(df: DataFrame, line: str = "line") -> DataFrame:
-    """Add ``_n`` (the field count) and ``_r0`` .. ``_r4`` (the raw fields, NULL when missing).
+    """Add ``_n`` (the field count), ``_r0`` .. ``_r4`` (the raw fields, NULL when missing) and ``_utf8``.
+
+    ``_utf8`` tells whether the line's bytes are valid UTF-8; in the fields, bytes that aren't
+    have been replaced.
 
     The parse is built in stages (raw fields, then unquoted texts, then
     integers and verdicts), each a projection over the previous one and each
     fenced (:func:`fence`), so every field rule is evaluated once per line.
     """
-    split = fence(df.withColumn("_f", cf.split_fields(F.col(line))))
+    split = fence(df.withColumns({"_f": cf.split_fields(F.col(line)), "_utf8": F.is_valid_utf8(line)}))
     return split.withColumns({"_n": F.size("_f"), **{r: cf.field(F.col("_f"), i) for i, r in enumerate(RAW)}}).drop("_f")
 
 
@@ -141,7 +144,11 @@ def with_strict(df: DataFrame, code_limit: int | None = None) -> DataFrame:
     bad_int = F.lit(False)
     for i in _INT_FIELDS:
         bad_int = bad_int | (F.col(STRICT_TEXT[i]).isNotNull() & F.col(f"_sv{i}").isNull())
-    reason = F.when(F.col("_n") != cf.FIELD_COUNT, F.lit(cf.REFUSE_FIELD_COUNT)).when(bad_int, F.lit(cf.REFUSE_BAD_INTEGER))
+    reason = (
+        F.when(F.col("_n") != cf.FIELD_COUNT, F.lit(cf.REFUSE_FIELD_COUNT))
+        .when(~F.col("_utf8"), F.lit(cf.REFUSE_ENCODING))
+        .when(bad_int, F.lit(cf.REFUSE_BAD_INTEGER))
+    )
     if code_limit is not None:
         long_code = cf.too_long(F.col(STRICT_TEXT[0]), code_limit) | cf.too_long(F.col(STRICT_TEXT[1]), code_limit)
         reason = reason.when(long_code, F.lit(cf.REFUSE_TOO_LONG))
@@ -191,6 +198,12 @@ def strict_rows(
     return parsed.select(*keep, *strict_values(), "refusal")
 
 
+def require_accepted(rows: DataFrame) -> DataFrame:
+    """The rows of :func:`strict_rows`; the job that computes them fails if it meets a refused one."""
+    said = F.format_string("%s: line %d refused (%s)", "object_key", "line_no", "refusal")
+    return rows.where(F.when(F.col("refusal").isNull(), True).otherwise(F.raise_error(said).cast("boolean")))
+
+
 def first_refusal(rows: DataFrame) -> tuple[str, int, str] | None:
     """(object_key, line_no, reason) of the smallest refused line, or None.
 

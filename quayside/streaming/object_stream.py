@@ -10,9 +10,9 @@ after the table's largest key, and refused objects are recorded with their
 reason in the target's ``outcome`` table and logged.
 
 Exactly-once: the stream's checkpoint records which listing files were
-consumed, and every published load is tagged with its object and arrival, so a
-micro-batch that is replayed after a stop skips the objects it had already
-published. The next raw key is always the largest key of the published
+consumed, and the outcome of every load, which names its object and arrival, is
+published with its rows, so a micro-batch that is replayed after a stop skips the
+objects it had already published. The next raw key is always the largest key of the published
 table, which only changes by atomic publishes, so a restart never reuses or
 skips a key.
 """

@@ -47,7 +47,7 @@ def test_failed_load_leaves_nothing_visible(spark, scratch):
     t = FolderTable(spark, f"{scratch}/raw")
     t.create_if_absent(schemas.RAW)
     t.append(_raw(spark, [ROW]))
-    before = t.published_tags()
+    before = t.state()
     # the last partition fails while being written
     bad = spark.range(0, 1000, 1, 4).select(
         F.col("id").alias("record_id"),
@@ -61,7 +61,7 @@ def test_failed_load_leaves_nothing_visible(spark, scratch):
     with pytest.raises(Exception):
         t.append(bad)
     assert t.read(schema=schemas.RAW).count() == 1
-    assert t.published_tags() == before
+    assert t.state() == before
     import os
 
     assert not [n for n in os.listdir(f"{scratch}/raw") if n.startswith("_staging")]
@@ -123,7 +123,7 @@ def test_what_loads_recorded_outlives_a_new_base(spark, scratch):
     outcome = spark.createDataFrame([(1, "loaded")], "load_id long, status string")
     table.load({"data": spark.createDataFrame([], schemas.RAW), "outcome": outcome}, tag="load1")
     table.compact()
-    assert "load1" in table.published_tags()
+    assert any(name.endswith("load1") for name in table.state())
     assert table.read("outcome").collect() == outcome.collect()
     table.overwrite(spark.createDataFrame([], schemas.RAW).select(*schemas.RAW.names).selectExpr("*"))
     assert {f.name: f.metadata for f in table.schema()} == declared
