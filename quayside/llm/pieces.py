@@ -17,6 +17,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,12 @@ from pyspark.sql import DataFrame
 from quayside.llm.text_arrays import ranges
 
 SPACE = "▁"
-BATCH_CHARACTERS = 2 << 20
-KNOWN_WORDS = 500_000
+BATCH_CHARACTERS = 1 << 20
+# New words are encoded in parts, whose occurrences of pieces take some 200 bytes a character.
+PART_CHARACTERS = 1 << 18
+# What a worker remembers of earlier batches; beyond that it starts afresh.
+KNOWN_WORDS = 200_000
+KNOWN_PAIRS = 200_000
 RECENT_PAIRS = 1 << 20
 
 
@@ -96,6 +101,8 @@ class Vocabulary:
         known, fits = self._recent
         new = np.flatnonzero(known[places] != pairs)
         found = fits[places] == 1
+        if len(self._fits) > KNOWN_PAIRS:
+            self._fits.clear()
         for k, pair in zip(new.tolist(), pairs[new].tolist(), strict=True):
             if pair not in self._fits:
                 parts = [self.text[k] for k in ((pair >> 32) - 1, pair & 0xFFFFFFFF) if k >= 0]
@@ -210,8 +217,10 @@ class Vocabulary:
             words = _WORDS.findall(SPACE + text.replace(" ", SPACE)) if text else []
             said += map(numbers.__getitem__, words)
             counts.append(len(words))
-        ids, sizes = self.encode_words(list(numbers)[known:])
-        ids, sizes = self._ids, self._sizes = np.concatenate([self._ids, ids]), np.concatenate([self._sizes, sizes])
+        words = list(islice(numbers, known, None))
+        parts = [self.encode_words(words[s:e]) for s, e in _parts_of(np.array([*map(len, words)], np.int64), PART_CHARACTERS)]
+        ids, sizes = (np.concatenate([old, *new]) for old, new in zip((self._ids, self._sizes), zip(*parts) if parts else ((), ())))
+        self._ids, self._sizes = ids, sizes
         said = np.array(said, np.int64)
         begins = np.cumsum(sizes) - sizes
         each = sizes[said]
@@ -242,11 +251,11 @@ def vocabulary_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def _batches_of(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Ranges of texts with BATCH_CHARACTERS at most, or one longer text."""
+def _parts_of(sizes: np.ndarray, characters: int) -> Iterator[tuple[int, int]]:
+    """Ranges of texts with ``characters`` at most, or one longer text."""
     ends, begin = np.cumsum(sizes), 0
     while begin < len(sizes):
-        fit = int(np.searchsorted(ends, ends[begin] - sizes[begin] + BATCH_CHARACTERS, side="right"))
+        fit = int(np.searchsorted(ends, ends[begin] - sizes[begin] + characters, side="right"))
         yield begin, max(fit, begin + 1)
         begin = max(fit, begin + 1)
 
@@ -269,7 +278,7 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index("text"))
             sizes = pa.compute.utf8_length(texts).fill_null(0).to_numpy(zero_copy_only=False)
-            for begin, end in _batches_of(sizes):
+            for begin, end in _parts_of(sizes, BATCH_CHARACTERS):
                 part = texts.slice(begin, end - begin).to_pylist()
                 ids, ends = vocabulary.encode([text or "" for text in part])
                 data, places = vocabulary.decode_bytes(ids)

@@ -138,3 +138,15 @@ def test_languages_of_held_out_documents(spark, small_documents):
     odd = language.identify(spark.createDataFrame([(1, None), (2, ""), (3, "12 !"), (4, "²")], "doc_id long, text string"), model)
     assert {(r.lang_pred, r.score) for r in odd.collect()} == {("und", 0.0)}
     assert language.fit(docs.limit(0)).predict("some text") == ("und", 0.0)
+
+
+def test_encoding_in_parts_equals_encoding_at_once(monkeypatch):
+    file = pieces.vocabulary_file()
+    texts = [f"some word{k} and nöthing else{k * k}\n" * 3 for k in range(300)] + ["", "x" * 5000]
+    whole = pieces.Vocabulary(file).encode(texts)
+    for name, value in {"PART_CHARACTERS": 100, "KNOWN_WORDS": 50, "KNOWN_PAIRS": 20}.items():
+        monkeypatch.setattr(pieces, name, value)
+    small = pieces.Vocabulary(file)
+    for _ in range(2):  # the second time after forgetting
+        for got, want in zip(small.encode(texts), whole, strict=True):
+            assert (got == want).all()
