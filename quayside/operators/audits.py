@@ -236,12 +236,10 @@ def enforce_column_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def raise_if_violations(violations: DataFrame) -> None:
-    """Refuse a load when any type or length violation was counted."""
-    first = violations.limit(1).collect()
-    if first:
-        row = first[0]
-        raise ValueError(f"{row['object_key']}: {row['violations']} bad values in {row['column_name']}")
+def described(violations: DataFrame) -> str:
+    """One object's counts of :func:`enforce_column_types` as text, for the message of a refused load."""
+    counts = sorted(violations.select("column_name", "violations").collect())  # a row for each column at most
+    return ", ".join(f"{name}: {count}" for name, count in counts)
 
 
 # DuckDB statements of the two line-level reports that need no CSV parsing,

@@ -17,6 +17,7 @@ publishes with one rename.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -26,13 +27,16 @@ from pyspark.sql import functions as F
 from quayside import schemas
 from quayside.functions import csv_fields as cf
 from quayside.functions.values import load_time_literal
-from quayside.operators import columns, keys
+from quayside.operators import audits, columns, keys
+from quayside.operators.repeated_loads import drop_repeated_loads, repeated_loads
 from quayside.operators.sizing import broadcast_if_small
-from quayside.session import stored
+from quayside.session import materialize, stored
 from quayside.sinks.folder import DATA, FolderTable, LoadRejected
 from quayside.sources import csv_files, landing
 from quayside.sources.tables import Landing
 
+log = logging.getLogger("quayside.loads")
+
 QUARANTINE = "quarantine"
 PARSE_ERROR = "parse_error"
 MISSING_OBJECT = "missing_object"
@@ -131,6 +135,9 @@ def _ingest(lines: DataFrame, name: str, target: FolderTable, at: str | dt.datet
     rows = parsed.withColumn("refusal", refusal).observe(seen, *_refusals()).where("place > 0")
 
     def check(landed: dict[str, int]) -> None:
+        if seen.get["bad"]:
+            # Only a refused load is read again, to say what is wrong with it.
+            log.warning("%s refused; bad values by column: %s", name, audits.described(audits.enforce_column_types(lines)))
         _refuse(name, **seen.get)
         keys.check_key_range(start, landed[DATA])
 
@@ -307,3 +314,18 @@ def raw_ingest_with_quarantine(
         keys.check_key_range(start, count)
         target.load(members, "delta", "quarantine", {DATA: count}, based_on=state)
     return LoadResult(count, start if count else None, start + count - 1 if count else None)
+
+
+def remove_repeated_loads(target: FolderTable) -> DataFrame:
+    """Remove all loads of the raw table that only repeat an earlier one, in one step.
+
+    Returns each removed load with an earlier one that holds its rows
+    (:func:`~quayside.operators.repeated_loads.repeated_loads`). A table without any
+    isn't rewritten.
+    """
+    state = target.state()
+    rows = target.read(schema=schemas.RAW)
+    removed = materialize(repeated_loads(rows))
+    if not removed.isEmpty():
+        target.overwrite(drop_repeated_loads(rows, removed), tag="repeats", based_on=state)
+    return removed

@@ -99,11 +99,20 @@ def append(
     batch_size: int = 10_000,
     num_partitions: int | None = None,
 ) -> None:
-    """Parallel batched JDBC write; no deduplication."""
+    """Parallel batched JDBC write; no deduplication.
+
+    Spark puts the table's name into its statements as it is, so it is quoted here, as it
+    was when the table was created.
+    """
     writer = df.write.mode(mode).option("batchsize", batch_size)
     if num_partitions:
         writer = writer.option("numPartitions", num_partitions)
-    writer.jdbc(url, table, properties=properties)
+    writer.jdbc(url, quote(table), properties=properties)
+
+
+def publish_statement(table: str, scratch: str, columns: list[str]) -> str:
+    names = ", ".join(map(quote, columns))
+    return f"INSERT INTO {quote(table)} ({names}) SELECT {names} FROM {quote(scratch)}"
 
 
 def atomic_load(df: DataFrame, url: str, table: str, properties: dict[str, str], expected_rows: int) -> int:
@@ -117,18 +126,12 @@ def atomic_load(df: DataFrame, url: str, table: str, properties: dict[str, str],
     """
     spark = df.sparkSession
     scratch = f"{table}_load_{uuid.uuid4().hex[:12]}"
-    cols = ", ".join(quote(c) for c in df.columns)
     try:
-        df.write.mode("errorifexists").jdbc(url, scratch, properties=properties)
-        landed = spark.read.jdbc(url, scratch, properties=properties).count()
+        append(df, url, scratch, properties, mode="errorifexists")
+        landed = spark.read.jdbc(url, quote(scratch), properties=properties).count()
         if landed != expected_rows:
             raise RuntimeError(f"scratch table holds {landed} rows, expected {expected_rows}")
-        execute(
-            spark,
-            url,
-            properties,
-            f"INSERT INTO {quote(table)} ({cols}) SELECT {cols} FROM {quote(scratch)}",
-        )
+        execute(spark, url, properties, publish_statement(table, scratch, df.columns))
     finally:
         execute(spark, url, properties, f"DROP TABLE IF EXISTS {quote(scratch)}")
     return expected_rows

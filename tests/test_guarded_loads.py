@@ -1,5 +1,6 @@
 """Loads lose no line, leave nothing behind and use no key twice."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -98,8 +99,27 @@ def test_places_follow_the_order_within_groups(spark):
     assert keys.positions(df.where("false"), "line_no", "place").count() == 0
 
 
-def row(key):
-    return (key, "A", "R", 2024, 1, 1, None)
+def row(key, day=None):
+    return (key, "A", "R", 2024, 1, 1, day)
+
+
+def test_a_refused_load_tells_the_columns(spark, scratch, caplog):
+    # made-up rows for the test
+    write(f"{scratch}/in/a.csv", HEADER + b"A,R,2024,x,1\nA,R,2024,x,1\nA,R,y,1,1\nA,R\n")
+    with pytest.raises(LoadRejected, match="line 2"):
+        loads.raw_ingest_file(spark, f"{scratch}/in/a.csv", FolderTable(spark, f"{scratch}/raw"))
+    assert "field_count: 1, geographic_count: 2, observation_year: 1" in caplog.text
+
+
+def test_repeated_loads_are_removed_in_one_step(spark, scratch):
+    table = FolderTable(spark, f"{scratch}/t")
+    table.create_if_absent(schemas.RAW)
+    first, second = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    table.append(spark.createDataFrame([row(1, first), row(2, first), row(3, second), row(4)], schemas.RAW))
+    before = len(table.state())
+    assert [tuple(r) for r in loads.remove_repeated_loads(table).collect()] == [(second, first)]
+    assert sorted(r["record_id"] for r in table.read(schema=schemas.RAW).collect()) == [1, 2, 4]
+    assert loads.remove_repeated_loads(table).isEmpty() and len(table.state()) == before + 1
 
 
 def test_the_largest_key_comes_from_footers(spark, scratch):
