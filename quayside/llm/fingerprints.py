@@ -33,7 +33,7 @@ LENGTHS = np.unique(np.r_[1:8, np.round(8 * 2 ** (np.arange(120) / 4)).astype(np
 
 GRAM = 6  # characters under the hash that begins a stretch
 NEAR = 8  # places to each side among which that hash is the smallest
-STRETCHES = 256  # kept in a fingerprint: those with the smallest hashes
+STRETCHES = 512  # kept in a fingerprint unless told otherwise: those with the smallest hashes
 _STRETCH = np.dtype([("hash", ">u4"), ("chars", ">u4")])
 
 
@@ -69,7 +69,11 @@ class PrefixHashes:
         return found[0] << np.uint64(31) | found[1]
 
     def stretches(self) -> np.ndarray:
-        """Different stretches of the text in the order of their hashes, and how many characters each covers in all."""
+        """The stretches of the text in the order of their hashes, and how many characters each covers.
+
+        A stretch that occurs again gets another hash each time. So two texts share as many
+        of these hashes as they share stretches, and no stretch outweighs the others.
+        """
         count = max(self.length - GRAM + 1, 0)
         back = _table(pow(_BASES[0], -1, PRIME), self.length + 1)
         grams = (self.sums[0, GRAM:] + np.uint64(PRIME) - self.sums[0, :count]) % np.uint64(PRIME) * back[:count] % np.uint64(PRIME)
@@ -78,9 +82,16 @@ class PrefixHashes:
         least = np.pad(grams, NEAR, constant_values=np.uint64(1 << 32))
         for step in (1, 2, 4, 8, 2 * NEAR + 1 - 16):  # up to 2 * NEAR + 1 neighbours
             least = np.minimum(least[:-step], least[step:])
-        starts = np.union1d([0], np.flatnonzero(grams == least)) if self.length else np.zeros(0, np.int64)
+        least = grams == least
+        least[1:] &= grams[1:] != grams[:-1]  # a run of one character is one stretch
+        starts = np.union1d([0], np.flatnonzero(least)) if self.length else np.zeros(0, np.int64)
         stops = np.append(starts[1:], self.length)[: len(starts)]
-        hashes = self.spans(starts, stops) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+        hashes = self.spans(starts, stops)
+        order = np.argsort(hashes)
+        new = np.r_[True, np.diff(hashes[order]) > 0][: len(order)]
+        again = np.arange(len(order)) - np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
+        hashes[order] += again.astype(np.uint64) * np.uint64(0xD1342543DE82EF95)
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
         hashes, at = np.unique(hashes, return_inverse=True)
         found = np.zeros(len(hashes), _STRETCH)
         found["hash"], found["chars"] = hashes, np.bincount(at, stops - starts, len(hashes))
@@ -99,9 +110,13 @@ class PrefixHashes:
 
 
 class Fingerprint:
-    """Length, hash of the whole text, and hashes of its beginnings and ends at LENGTHS and of its stretches."""
+    """Length, hash of the whole text, and hashes of its beginnings and ends at LENGTHS and of its stretches.
 
-    def __init__(self, text: str):
+    ``stretches`` limits how many stretches are kept; None keeps all. Working one out takes
+    about 90 bytes of memory a character.
+    """
+
+    def __init__(self, text: str, stretches: int | None = STRETCHES):
         hashes = PrefixHashes(text)
         self.length = hashes.length
         lengths = LENGTHS[: np.searchsorted(LENGTHS, self.length, side="right")]
@@ -110,7 +125,7 @@ class Fingerprint:
         found = hashes.spans(starts, stops)
         self.whole = int(found[0])
         self.parts = (found[1:] % np.uint64(4_294_967_291)).astype(">u4").reshape(2, -1)
-        self.stretches = hashes.stretches()[:STRETCHES]
+        self.stretches = hashes.stretches()[:stretches]
 
     def __str__(self) -> str:
         return f"{self.length:08x}{self.whole:016x}{self.parts.tobytes().hex()}{self.stretches.tobytes().hex()}"
@@ -128,8 +143,8 @@ class Fingerprint:
         """How many characters the stretches of both texts have in common."""
         mine, others = self.stretches, other.stretches
         hashes = np.union1d(mine["hash"], others["hash"])
-        # Beyond the last hash of a full fingerprint, its text may have more that was not kept.
-        full = [x["hash"][-1] for x in (mine, others) if len(x) == STRETCHES]
+        # All stretches of a text cover it. If those kept don't, it has more beyond the last of their hashes.
+        full = [x.stretches["hash"][-1] for x in (self, other) if x.stretches["chars"].sum() < x.length]
         hashes = hashes[hashes <= min(full)] if full else hashes
         chars = np.zeros((2, len(hashes)), np.int64)
         for row, kept in zip(chars, (mine, others), strict=True):
@@ -145,7 +160,8 @@ class Fingerprint:
         1 for equal texts, two empty ones included. It is taken from the stretches that
         both have, or from the common front and back where that is more. What an edit
         leaves of the stretch around it doesn't count, so the value is rather too low
-        than too high. Of texts with more than STRETCHES stretches it is an estimate.
+        than too high. If a fingerprint doesn't keep all stretches of its text, it is an
+        estimate, whose error falls with the square root of the number kept.
         """
         if (self.length, self.whole) == (other.length, other.whole):
             return 1.0
@@ -190,7 +206,7 @@ def _in_order(docs: DataFrame) -> DataFrame:
     )
 
 
-def edited_likeness(docs: DataFrame) -> DataFrame:
+def edited_likeness(docs: DataFrame, stretches: int | None = STRETCHES) -> DataFrame:
     """Fingerprints of all texts, and how they take a large edit and tell neighbours apart.
 
     The edited text has the last half of a text's characters replaced by as many from
@@ -199,6 +215,7 @@ def edited_likeness(docs: DataFrame) -> DataFrame:
     edited_fingerprint, near_edited and near_next: the likeness of the text's
     fingerprint to the edited text's and to the next document's. A null text counts
     as empty. Rows that share a doc_id follow each other in the order of their texts.
+    With ``stretches`` None, the fingerprints keep all stretches and the likeness is no estimate.
     """
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,12 +224,12 @@ def edited_likeness(docs: DataFrame) -> DataFrame:
             out = []
             for doc_id, text, again in zip(*batch.columns, strict=True):
                 text = text.as_py() or ""
-                print_ = Fingerprint(text)
+                print_ = Fingerprint(text, stretches)
                 if held:
                     own_id, own_text, own_print = held
                     kept, cut = len(own_text) - len(own_text) // 2, len(own_text) // 2
                     edited = own_text[:kept] + text[:cut]
-                    other = Fingerprint(edited)
+                    other = Fingerprint(edited, stretches)
                     digest = hashlib.sha256(edited.encode()).hexdigest()
                     near = own_print.likeness(other), own_print.likeness(print_)
                     out.append((own_id.as_py(), len(own_text), digest, str(own_print), str(other), *near))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime
 import hashlib
+import ipaddress
 import math
 import re
 from collections.abc import Iterator
@@ -73,8 +74,12 @@ def _card(text: str, key: bytes, back: bool) -> str | None:
     return re.sub(r"\d", lambda _: next(moved), text)
 
 
+# Calling codes have one, two or three digits; the first digits tell how many.
+_COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})|")
+
+
 def _phone(text: str, key: bytes, back: bool) -> str:
-    country = re.match(r"\+\d+|", text)[0]
+    country = _COUNTRY.match(text)[0]
     return country + _characters(text[len(country) :], key, "phone" + country, back)
 
 
@@ -85,6 +90,51 @@ def _address(text: str, key: bytes, back: bool) -> str | None:
     return ".".join(map(str, permute([*map(int, parts)], [256] * 4, key, "address", back)))
 
 
+def _long_address(text: str, key: bytes, back: bool) -> str | None:
+    try:
+        ipaddress.IPv6Address(text)
+    except ValueError:
+        return None
+    return _characters(text, key, "long address", back, 6)
+
+
+# How long the account numbers (IBAN) of each country are.
+_ACCOUNT_LENGTHS = {
+    "AD": 24, "AE": 23, "AL": 28, "AT": 20, "AZ": 28, "BA": 20, "BE": 16, "BG": 22, "BH": 22, "BR": 29,
+    "CH": 21, "CR": 22, "CY": 28, "CZ": 24, "DE": 22, "DK": 18, "DO": 28, "EE": 20, "EG": 29, "ES": 24,
+    "FI": 18, "FO": 18, "FR": 27, "GB": 22, "GE": 22, "GI": 23, "GL": 18, "GR": 27, "GT": 28, "HR": 21,
+    "HU": 28, "IE": 22, "IL": 23, "IS": 26, "IT": 27, "JO": 30, "KW": 30, "KZ": 20, "LB": 28, "LC": 32,
+    "LI": 21, "LT": 20, "LU": 20, "LV": 21, "MC": 27, "MD": 24, "ME": 22, "MK": 19, "MR": 27, "MT": 31,
+    "MU": 30, "NL": 18, "NO": 15, "PK": 24, "PL": 28, "PS": 29, "PT": 25, "QA": 29, "RO": 24, "RS": 22,
+    "SA": 24, "SE": 24, "SI": 19, "SK": 24, "SM": 27, "TN": 24, "TR": 26, "UA": 29, "VG": 24, "XK": 20,
+}
+_ACCOUNTS = "|".join(f"{country}[0-9]{{2}}(?:[ ]?[0-9A-Z]){{{size - 4}}}" for country, size in _ACCOUNT_LENGTHS.items())
+
+
+def _account(text: str, key: bytes, back: bool) -> str | None:
+    """Keeps the country, and gives the account the check digits that make it valid."""
+
+    def check(account: str) -> str:
+        number = "".join(str(int(c, 36)) for c in account.replace(" ", "") + text[:2])
+        return f"{98 - int(number + '00') % 97:02}"
+
+    if check(text[4:]) != text[2:4]:
+        return None
+    moved = _characters(text[4:], key, "account" + text[:2], back)
+    return text[:2] + check(moved) + moved
+
+
+def _secret(text: str, key: bytes, back: bool) -> str:
+    """Hexadecimal secrets stay hexadecimal, and others don't become so, or they couldn't be restored."""
+    if _HEXADECIMAL.fullmatch(text):
+        return _characters(text, key, "secret", back, 6)
+    text = _characters(text, key, "secret", back)
+    while _HEXADECIMAL.fullmatch(text):
+        text = _characters(text, key, "secret", back)
+    return text
+
+
+_HEXADECIMAL = re.compile("[0-9a-f]+")
 _FIRST_DAY, _DAYS, _SIDE = datetime.date(1900, 1, 1).toordinal(), 73049, 271  # to the end of 2099
 
 
@@ -111,24 +161,37 @@ def _email(text: str, key: bytes, back: bool) -> str:
 
 _PERMUTED = {
     "email": _email,
-    "secret": lambda text, key, back: _characters(text, key, "secret", back, 6 if re.fullmatch("[0-9a-f]+", text) else 26),
+    "secret": _secret,
+    "access": _secret,
     "address": _address,
+    "long_address": _long_address,
+    "account": _account,
     "card": _card,
     "phone": _phone,
     "date": _date,
 }
+_KINDS = {"access": "secret", "long_address": "address"}
 
-# Values by format. Secrets are access keys, and what follows a password or token mark.
+# Values by format. Secrets are access keys with a known beginning, and what follows a mark
+# such as "password:" or "Bearer" if it has eight characters or more, a digit among them, or
+# is hexadecimal. Plain words after such a mark are taken for prose.
 _FORMATS = re.compile(
     r"""(?P<email>(?<![A-Za-z0-9.+%_-])[A-Za-z0-9][A-Za-z0-9.+%_-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)
-    |(?P<secret>(?<=\bAKIA)[0-9A-Z]{16}\b|(?:(?<=password=)|(?<=token[ ]=[ ]"))[0-9a-f]{8,}\b)
+    |(?P<access>(?<=\bAKIA)[0-9A-Z]{16}\b|(?<=\bgh[opsu]_)[0-9A-Za-z]{36}\b)
+    |(?:(?i:passw(?:or)?d|passphrase|pwd|secret|token|(?:api|access|private|secret)[ _-]?key)["']?[ ]{0,2}[:=][ ]{0,2}["']?|\b[Bb]earer[ ])
+     (?P<secret>(?=[^\s"'&,;<>]*[0-9]|[a-f]{8,}\b)[0-9A-Za-z_~+/.=!@\#$%^*-]{7,}[0-9A-Za-z])
     |(?P<address>(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\w|\.[0-9]))
+    |(?P<long_address>(?<![\w:.])(?=[A-Fa-f:]*[0-9])[0-9A-Fa-f]{1,4}:[0-9A-Fa-f:]{3,33}[0-9A-Fa-f](?![\w:]))
+    |(?P<account>\b(?:"""
+    + _ACCOUNTS
+    + r""")(?!\w))
     |(?P<card>(?<![\w.-])(?:[0-9]{13,19}|[0-9]{4}(?P<gap>[ -])[0-9]{4}(?P=gap)[0-9]{4}(?P=gap)[0-9]{4})(?!\w))
-    |(?P<phone>(?:(?<!\w)\+[0-9]{1,3}[ .-]?|(?<![\w.+-]))(?:\([0-9]{3}\)[ ]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?!\w))
-    |(?P<date>(?<![\w.-])(?:[0-9]{4}(?P<a>[-/.])[0-9]{2}(?P=a)[0-9]{2}|[0-9]{2}(?P<b>[-/.])[0-9]{2}(?P=b)[0-9]{4})(?!\w))""",
+    |(?P<phone>(?:(?<!\w)\+[0-9]{1,3}[ .-]?|(?<![\w.+-]))(?:\([0-9]{3}\)[ ]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?!\w)
+      |(?<![\w+])\+[1-9](?:[ .-]?[()]?[ ]?[0-9]){8,14}(?!\w))
+    |(?P<date>(?<![\w.-])(?:[0-9]{4}(?P<a>[-/.])[0-9]{2}(?P=a)[0-9]{2}|[0-9]{2}(?P<b>[-/.])[0-9]{2}(?P=b)[0-9]{4})(?!(?!T[0-9]{2}:)\w))""",
     re.VERBOSE,
 )
-_HINT = re.compile("[0-9@=]")
+_HINT = re.compile("[0-9@=:]")
 
 
 def pseudonymise(text: str, key: bytes, back: bool = False) -> tuple[str, list[tuple[str, int, int]]]:
@@ -142,12 +205,12 @@ def pseudonymise(text: str, key: bytes, back: bool = False) -> tuple[str, list[t
     parts, spans, end, length = [], [], 0, 0
     for found in _FORMATS.finditer(text):
         kind = next(name for name in _PERMUTED if found[name])
-        moved = _PERMUTED[kind](found[0], key, back)
+        moved = _PERMUTED[kind](found[kind], key, back)
         if moved is None:
             continue
-        parts += [text[end : found.start()], moved]
-        length += found.start() - end + len(moved)
-        spans.append((kind, length - len(moved), length))
+        parts += [text[end : found.start(kind)], moved]
+        length += found.start(kind) - end + len(moved)
+        spans.append((_KINDS.get(kind, kind), length - len(moved), length))
         end = found.end()
     return "".join([*parts, text[end:]]), spans
 

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -79,6 +80,23 @@ def test_boilerplate(spark):
     assert drop_boilerplate(docs.limit(0)).collect() == []
 
 
+def test_boilerplate_of_the_corpus(spark, small_documents):
+    docs = spark.read.parquet(small_documents).select("doc_id", "source", "text")
+    menu = "\n".join(f"menu {k}" for k in range(5))
+    docs = docs.union(spark.createDataFrame([(10**6 + k, "made up", f"{menu}\ntext {k}\n" + "x " * 50_000 * (k == 0)) for k in range(9)], docs.schema))
+    rows = docs.collect()
+    pages, holding = Counter(r.source for r in rows), Counter()
+    for r in rows:
+        holding.update({(r.source, line.strip(" ")) for line in (r.text or "").split("\n")})
+    gone = {key for key, n in holding.items() if key[1] and n >= 5 and n > 0.05 * pages[key[0]]}
+    found = {r.doc_id: (r.text, r.lines_dropped) for r in drop_boilerplate(docs).collect()}
+    assert len(found) == len(rows) and gone
+    for r in rows:
+        lines = (r.text or "").split("\n")
+        kept = [line for line in lines if (r.source, line.strip(" ")) not in gone]
+        assert found[r.doc_id] == (None if r.text is None else "\n".join(kept), len(lines) - len(kept))
+
+
 def words(text):
     lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
     return [w for w in re.split(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower) if w]

@@ -47,17 +47,33 @@ def test_likeness_of_texts_with_scattered_edits():
     assert fingerprints.Fingerprint("ten chars.").likeness(fingerprints.Fingerprint("ten c#####")) == 0.5
 
 
+def test_error_of_likeness_of_long_texts():
+    draw = random.Random(8)
+    words = ["".join(draw.choice("abcdefgh") for _ in range(draw.randrange(2, 9))) for _ in range(500)]
+    for size in (21_000, 60_000, 200_000):
+        text, other = (" ".join(draw.choice(words) for _ in range(size // 4))[:size] for _ in range(2))
+        for part in (0.2, 0.5, 0.9):
+            edited = text[: int(size * part)] + other[int(size * part) :]
+            exact, estimate = (
+                fingerprints.Fingerprint(text, kept).likeness(fingerprints.Fingerprint(edited, kept)) for kept in (None, fingerprints.STRETCHES)
+            )
+            assert part - 0.001 <= exact <= part + 0.1  # both halves are made of the same words
+            assert abs(estimate - exact) < 0.08
+
+
 def test_edited_documents(spark, small_documents):
     docs = documents(spark, small_documents)
     rows = sorted(docs.collect(), key=lambda r: (r.doc_id is not None, r.doc_id, r.text is not None, r.text))
     texts = [r.text or "" for r in rows]
     wanted = []
-    for k, text in enumerate(texts):
-        half = len(text) // 2
-        edited = text[: len(text) - half] + texts[(k + 1) % len(texts)][:half]
-        wanted.append((len(text), hashlib.sha256(edited.encode()).hexdigest()))
+    for k, (row, text) in enumerate(zip(rows, texts, strict=True)):
+        half, after = len(text) // 2, texts[(k + 1) % len(texts)]
+        edited = text[: len(text) - half] + after[:half]
+        own, other, next_ = map(fingerprints.Fingerprint, (text, edited, after))
+        digest = hashlib.sha256(edited.encode()).hexdigest()
+        wanted.append((row.doc_id or -1, len(text), digest, str(own), str(other), own.likeness(other), own.likeness(next_)))
     found = fingerprints.edited_likeness(docs.withColumn("part", F.lit(1)).repartition(3)).collect()
-    assert sorted((r.n_chars, r.edited_sha256) for r in found) == sorted(wanted)
+    assert sorted((r.doc_id or -1, *r[1:]) for r in found) == sorted(wanted)
     assert fingerprints.edited_likeness(docs.limit(0)).collect() == []
 
 
@@ -75,6 +91,44 @@ def test_pseudonyms_keep_the_format_and_can_be_undone(spark):
     assert [r.text for r in rows] == [moved, f"again {moved}", None, ""]
 
 
+def test_pseudonyms_of_other_spellings(spark):
+    # All values are made up for the test.
+    values = {
+        "secret": [
+            ('token="', "00aa11bb22"), ("password: ", "hunter22"), ("api_key=", "sk-Ab12Cd34Ef"), ("Bearer ", "eyJhbGciOi.J9x7"),
+            ('DB_PASSWORD = "', "x1y2z3w4"), ('"secret": "', "deadbeef"), ("ghp_", "a1B2" * 9),
+        ],
+        "phone": [("call +44", " 20 7946 0958"), ("+49", "3012345678")],
+        "account": [("GB", "82 WEST 1234 5698 7654 32"), ("to DE", "89370400440532013000")],
+        "address": [("from ", "2001:db8::ff00:42:8329")],
+        "date": [("at ", "2024-02-29")],
+    }
+    for kind, cases in values.items():
+        for mark, value in cases:
+            text = f"{mark}{value}{'T10:00' if kind == 'date' else ' AND so on'}"
+            moved, spans = pseudonyms.pseudonymise(text, b"key")
+            assert [k for k, *_ in spans] == [kind] and value not in moved and len(moved) == len(text)
+            assert moved.startswith(mark) and pseudonyms.pseudonymise(moved, b"key") != (moved, [])
+            assert pseudonyms.pseudonymise(moved, b"key", back=True)[0] == text
+    clean = "GB83 WEST 1234 5698 7654 32, 12:34:56, std::dead::beef, password: please, the secret: nothing, tokens = 12345678"
+    assert pseudonyms.pseudonymise(clean, b"key") == (clean, [])
+    long = f"{clean}\n" * 20_000 + "password=hunter22"
+    assert len(pseudonyms.pseudonymise(long, b"key")[1]) == 1
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    assert pseudonyms.pseudonymise_documents(docs, b"key").collect() == []
+
+
+def test_runs_of_characters_against_plain_counts(monkeypatch):
+    text = "Ein Täxt, 12 mal; 𝔘nd \n" * 40
+    whole = language.gram_counts(text)
+    shown = "".join(" " if ord(c) < 128 and not c.isalpha() else c for c in f" {text.lower()} ")
+    assert whole.sum() == sum(len(shown) - k for k in range(3))
+    assert (whole > 0).sum() <= len({shown[k : k + n] for n in (1, 2, 3) for k in range(len(shown) - n + 1)})
+    for size in (1, 2, 3, 7, 100):
+        monkeypatch.setattr(language, "_BLOCK", size)
+        assert (language.gram_counts(text) == whole).all()
+
+
 def test_permutation_covers_its_domain():
     values = {tuple(pseudonyms.permute([a, b, c], [3, 5, 2], b"k", "x")) for a in range(3) for b in range(5) for c in range(2)}
     assert len(values) == 30
