@@ -10,6 +10,10 @@ Those places then meet by phrase, each with the text around it. Places with equa
 surroundings repeat the first of them altogether. Where the surroundings differ, the
 suffixes that begin near the phrase are ordered, and each one that equals an earlier
 one over the full length is a repeat.
+
+The places of a phrase that very many texts hold don't meet. There, Spark finds the first
+place of each string of the length sought by partial minimums. The firsts are stored as
+sorted arrays, in which the tasks that read the texts look up their strings.
 """
 
 from __future__ import annotations
@@ -28,11 +32,13 @@ from quayside.llm.text_arrays import RollingHash, ranges, text_chunks
 LENGTH = 100
 GRAM = 12  # bytes under the rolling hash that begins phrases
 BLOCK = 1 << 20
+HOT_PLACES = 10_000  # places of one phrase that may meet in a task
 
 # A phrase in its text, the bytes that are sent along from before it, and all that are sent.
 # Rows are told apart, and ordered, by ``doc`` and then ``tie``.
 _PLACE = np.dtype([("phrase", "<u8"), ("doc", "<i8"), ("tie", "<i8"), ("at", "<i8"), ("left", "<i4"), ("size", "<i4")])
 _SPAN = np.dtype([("doc", "<i8"), ("tie", "<i8"), ("begin", "<i8"), ("end", "<i8")])
+_FIRST = np.dtype([("string", "<u8"), ("doc", "<i8"), ("tie", "<i8"), ("at", "<i8")])
 _DEALT = pa.schema([("bucket", pa.int32()), ("places", pa.binary()), ("around", pa.binary()), ("spans", pa.binary())])
 
 
@@ -108,6 +114,15 @@ def _whole(places: np.ndarray) -> np.ndarray:
     return _spans(places, begins, begins + places["size"])
 
 
+def _strings_around(starts: np.ndarray, begins: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """Where strings of ``length`` bytes begin that lie between ``begins`` and ``ends`` and begin at ``starts`` at the latest."""
+    if not len(starts):
+        return starts
+    stops = begins + np.clip(ends - begins - length + 1, 0, starts - begins + 1)
+    size = int(stops.max()) + 1
+    return np.flatnonzero(np.cumsum(np.bincount(begins, minlength=size)[:size] - np.bincount(stops, minlength=size)))
+
+
 def _compare(places: np.ndarray, data: np.ndarray, length: int) -> Iterator[np.ndarray]:
     """Spans of the strings that occur earlier, among places with all others of their phrases."""
     hashes = RollingHash(data)
@@ -134,12 +149,13 @@ def _compare(places: np.ndarray, data: np.ndarray, length: int) -> Iterator[np.n
     yield _spans(places[of[first]], at[first], at[last] + length)
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = LENGTH, hot_places: int = HOT_PLACES) -> DataFrame:
     """(doc, tie, begin, end): bytes of ``docs(doc, tie, text)`` covered by ``length``-byte strings that also start earlier.
 
     Earlier means in a row with a smaller ``doc``, or with the same one and a smaller
     ``tie``, or in the same row at a smaller position. Rows with both in common must have
-    equal texts, and count as one. Spans can overlap.
+    equal texts, and count as one. Spans can overlap. Phrases with more than ``hot_places``
+    places are searched without bringing these together; the result is the same.
     """
     spark = docs.sparkSession
     folder = new_folder(spark, "phrases")
@@ -154,45 +170,99 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             found, counts = np.unique(_phrases(data, offsets, length)[3], return_counts=True)
             ends = np.searchsorted(bucket_of(found, buckets), np.arange(buckets + 1))
             parts = [(k, found[s:e], counts[s:e]) for k, (s, e) in enumerate(zip(ends, ends[1:], strict=False)) if e > s]
-            yield pa.RecordBatch.from_pylist([row(k, x.tobytes(), np.minimum(n, 2).astype(np.uint8).tobytes()) for k, x, n in parts], _DEALT)
+            yield pa.RecordBatch.from_pylist([row(k, x.tobytes(), n.astype(np.uint32).tobytes()) for k, x, n in parts], _DEALT)
 
     def dictionary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Stores the phrases of a bucket that occur more than once."""
+        """Stores the phrases of a bucket that occur more than once, and those of them that are hot; counts the latter."""
         rows = [row for batch in batches for row in batch.to_pylist()]
         keys = np.frombuffer(b"".join(r["places"] for r in rows), np.uint64)
-        counts = np.frombuffer(b"".join(r["around"] for r in rows), np.uint8).astype(np.int64)
+        counts = np.frombuffer(b"".join(r["around"] for r in rows), np.uint32).astype(np.int64)
         keys, counts = summed(keys, counts)
         save(folder, f"phrases-{rows[0]['bucket']}", keys[counts > 1])
-        yield pa.RecordBatch.from_arrays([pa.array([int((counts > 1).sum())])], ["phrases"])
+        save(folder, f"hot-{rows[0]['bucket']}", keys[counts > hot_places])
+        yield pa.RecordBatch.from_arrays([pa.array([int((counts > hot_places).sum())])], ["hot"])
 
-    def known(phrases: np.ndarray) -> np.ndarray:
+    def known(phrases: np.ndarray, kind: str = "phrases") -> np.ndarray:
         wanted, at = np.unique(phrases, return_inverse=True)
         found, of = np.zeros(len(wanted), bool), bucket_of(wanted, buckets)
         for bucket in np.unique(of):
             s, e = np.searchsorted(of, [bucket, bucket + 1])
-            stored = load(folder, f"phrases-{bucket}")
+            stored = load(folder, f"{kind}-{bucket}")
             if len(stored):
                 found[s:e] = stored[np.minimum(np.searchsorted(stored, wanted[s:e]), len(stored) - 1)] == wanted[s:e]
         return found[at]
 
+    def around(starts: np.ndarray, texts: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.maximum(starts - reach, offsets[texts]), np.minimum(starts + length, offsets[texts + 1])
+
+    def hot_strings(rows: pa.RecordBatch, hashes: RollingHash, starts: np.ndarray, texts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The strings around hot phrases, each with its place, in the order of the places in ``rows``."""
+        begins = _strings_around(starts, *around(starts, texts, offsets), length)
+        texts = np.searchsorted(offsets, begins, side="right") - 1
+        found = np.zeros(len(begins), _FIRST)
+        found["string"], found["at"] = hashes.spans(begins, begins + length), begins - offsets[texts]
+        found["doc"], found["tie"] = (rows.column(k).to_numpy(zero_copy_only=False)[texts] for k in range(2))
+        return found
+
+    def strings_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in text_chunks(batches):
+            hashes, starts, texts, phrases = _phrases(data, offsets, length)
+            hot = known(phrases, "hot")
+            found = hot_strings(rows, hashes, starts[hot], texts[hot], offsets)
+            found = found[np.lexsort([found[name] for name in reversed(_FIRST.names)])]
+            first = np.flatnonzero(np.r_[True, found["string"][1:] != found["string"][:-1]][: len(found)])
+            columns = [pa.array(np.ascontiguousarray(found[name][first]).view(np.int64)) for name in _FIRST.names]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(np.diff(first, append=len(found)))], [*_FIRST.names, "places"])
+
+    def store_firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        bucket, rows = rows["bucket"][0].as_py(), rows.drop_columns("bucket").drop_null()
+        firsts = np.zeros(len(rows), _FIRST)
+        for name in _FIRST.names:
+            firsts[name] = rows[name].to_numpy().view(_FIRST[name])
+        save(folder, f"firsts-{bucket}", firsts[np.argsort(firsts["string"])])
+        yield pa.RecordBatch.from_arrays([pa.array([len(firsts)])], ["strings"])
+
+    def repeats_of_firsts(strings: np.ndarray) -> np.ndarray:
+        """Spans of the strings that have their first place elsewhere."""
+        strings = strings[np.argsort(strings["string"], kind="stable")]
+        again, of = np.zeros(len(strings), bool), bucket_of(strings["string"], buckets)
+        for bucket in np.unique(of):
+            s, e = np.searchsorted(of, [bucket, bucket + 1])
+            firsts = load(folder, f"firsts-{bucket}")
+            if len(firsts):
+                first = firsts[np.minimum(np.searchsorted(firsts["string"], strings["string"][s:e]), len(firsts) - 1)]
+                again[s:e] = (first["string"] == strings["string"][s:e]) & (first != strings[s:e])
+        places = strings[again]
+        places = places[np.lexsort((places["at"], places["tie"], places["doc"]))]
+        order = _rows(places) | places["at"]
+        first = np.flatnonzero(np.diff(order, prepend=-2) > 1)
+        last = np.r_[first[1:], len(order)][: len(first)] - 1
+        return _spans(places[first], places["at"][first], places["at"][last] + length)
+
     def places_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_chunks(batches):
             hashes, starts, texts, phrases = _phrases(data, offsets, length)
             keep = known(phrases)
+            hot_spans = np.zeros(0, _SPAN)
+            if any_hot:
+                hot = known(phrases, "hot")
+                hot_spans = repeats_of_firsts(hot_strings(rows, hashes, starts[hot], texts[hot], offsets))
+                keep &= ~hot
             starts, texts = starts[keep], texts[keep]
-            begins, ends = np.maximum(starts - reach, offsets[texts]), np.minimum(starts + length, offsets[texts + 1])
+            begins, ends = around(starts, texts, offsets)
             places = np.zeros(len(starts), _PLACE)
             places["phrase"], places["at"] = phrases[keep], starts - offsets[texts]
             places["doc"], places["tie"] = (rows.column(k).to_numpy(zero_copy_only=False)[texts] for k in range(2))
             places["left"], places["size"] = starts - begins, ends - begins
             # What repeats surroundings of the same chunk is answered here, and needn't be sent.
             again = _repeats(_rows(places) | places["at"], hashes.spans(begins, ends) + places["left"].astype(np.uint64))
-            spans = _whole(places[again & (places["size"] >= length)])
+            spans = np.concatenate([hot_spans, _whole(places[again & (places["size"] >= length)])])
             places, begins = places[~again], begins[~again]
             by = np.argsort(places["phrase"], kind="stable")
             places, begins = places[by], begins[by]
             edges = np.searchsorted(bucket_of(places["phrase"], buckets), np.arange(buckets + 1))
-            out = [row(int(starts[0]) % buckets if len(starts) else 0, b"", b"", spans.tobytes())]
+            out = [row(int(offsets[-1]) % buckets, b"", b"", spans.tobytes())]
             for k, (s, e) in enumerate(zip(edges, edges[1:], strict=False)):
                 if e > s:
                     out.append(row(k, places[s:e].tobytes(), data[ranges(begins[s:e], places["size"][s:e])].tobytes()))
@@ -230,12 +300,19 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = docs.select("doc", "tie", "text")
     every = spark.range(buckets).select(F.col("id").cast("int").alias("bucket"), *(F.lit(b"").alias(c) for c in _DEALT.names[1:]))
     found = texts.mapInArrow(phrases_of_texts, dealt).union(every).repartitionById(buckets, F.col("bucket"))
-    found.mapInArrow(dictionary, "phrases long").agg(F.sum("phrases")).collect()
+    any_hot = found.mapInArrow(dictionary, "hot long").agg(F.sum("hot")).first()[0] > 0
+    if any_hot:
+        strings = texts.mapInArrow(strings_of_texts, "string long, doc long, tie long, at long, places long")
+        firsts = strings.groupBy("string").agg(F.min(F.struct("doc", "tie", "at")).alias("first"), F.sum("places").alias("places"))
+        bucket = F.shiftright(F.shiftrightunsigned("string", 32) * buckets, 32).cast("int").alias("bucket")
+        firsts = firsts.where("places > 1").select(bucket, "string", "first.*")
+        firsts = firsts.union(every.select("bucket", *(F.lit(None).cast("long") for _ in _FIRST.names)))
+        firsts.repartitionById(buckets, F.col("bucket")).mapInArrow(store_firsts, "strings long").agg(F.sum("strings")).collect()
     sent = texts.mapInArrow(places_of_texts, dealt).repartitionById(buckets, F.col("bucket"))
     return sent.mapInArrow(compared, "doc long, tie long, begin long, end long")
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = LENGTH, hot_places: int = HOT_PLACES) -> DataFrame:
     """What is left of each row of ``docs(doc_id, text)`` once repeated strings are removed.
 
     A byte is removed if a string of ``length`` bytes that covers it also starts earlier,
@@ -267,7 +344,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc")
     rows = docs.select(doc, F.xxhash64("doc_id", "text").alias("tie"), "doc_id", "text")
-    found = repeated_spans(rows, length).groupBy("doc", "tie").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+    found = repeated_spans(rows, length, hot_places).groupBy("doc", "tie").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     # Of rows equal in id and text, all but one repeat that one as a whole.
     equal = rows.groupBy("doc", "tie").agg(F.first("doc_id").alias("doc_id"), F.first("text").alias("text"), F.count("*").alias("n"))
     each = equal.join(found, ["doc", "tie"], "left").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))

@@ -22,9 +22,9 @@ def expected(texts: dict, length: int) -> dict:
     return found
 
 
-def removed(spark, texts: dict, length: int) -> dict:
+def removed(spark, texts: dict, length: int, **settings) -> dict:
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
-    rows = without_repeats(docs.selectExpr("*", "1 AS n_bytes", "'x' AS doc"), length).collect()
+    rows = without_repeats(docs.selectExpr("*", "1 AS n_bytes", "'x' AS doc"), length, **settings).collect()
     return {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in rows}
 
 
@@ -34,7 +34,10 @@ def test_made_up_texts_with_shared_passages(spark):
     passages = [some(draw.randrange(80, 400)) for _ in range(6)]
     texts = {3 * k - 40: some(draw.randrange(150)) + draw.choice(passages)[draw.randrange(60) :] + some(draw.randrange(150)) for k in range(60)}
     texts |= {500: None, 501: "", 502: "ab" * 300, 503: "x" * 1000, 504: "ab" * 100, 505: texts[-40], None: passages[0]}
-    assert removed(spark, texts, 100) == expected(texts, 100)
+    wanted = expected(texts, 100)
+    assert removed(spark, texts, 100) == wanted
+    for hot_places in (1, 8):  # all phrases, or some of them, are searched without bringing their places together
+        assert removed(spark, texts, 100, hot_places=hot_places) == wanted
 
 
 def test_rows_without_an_id_or_with_a_shared_one(spark):
@@ -55,7 +58,8 @@ def test_rows_without_an_id_or_with_a_shared_one(spark):
 def test_corpus(spark, small_documents):
     docs = spark.read.parquet(small_documents).select("doc_id", "text")
     texts = {r.doc_id: r.text for r in docs.collect()}
-    assert removed(spark, texts, 100) == expected(texts, 100)
+    wanted = expected(texts, 100)
+    assert removed(spark, texts, 100) == removed(spark, texts, 100, hot_places=3) == wanted
 
 
 def test_empty_table(spark):
