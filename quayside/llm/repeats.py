@@ -33,6 +33,7 @@ LENGTH = 100
 GRAM = 12  # bytes under the rolling hash that begins phrases
 BLOCK = 1 << 20
 HOT_PLACES = 10_000  # places of one phrase that may meet in a task
+HOT_BLOCK = 8192  # places of hot phrases whose strings a task holds at a time
 
 # A phrase in its text, the bytes that are sent along from before it, and all that are sent.
 # Rows are told apart, and ordered, by ``doc`` and then ``tie``.
@@ -119,8 +120,9 @@ def _strings_around(starts: np.ndarray, begins: np.ndarray, ends: np.ndarray, le
     if not len(starts):
         return starts
     stops = begins + np.clip(ends - begins - length + 1, 0, starts - begins + 1)
-    size = int(stops.max()) + 1
-    return np.flatnonzero(np.cumsum(np.bincount(begins, minlength=size)[:size] - np.bincount(stops, minlength=size)))
+    low, size = begins.min(), int(stops.max() - begins.min()) + 1
+    opened, closed = (np.bincount(x - low, minlength=size) for x in (begins, stops))
+    return np.flatnonzero(np.cumsum(opened[:size] - closed)) + low
 
 
 def _compare(places: np.ndarray, data: np.ndarray, length: int) -> Iterator[np.ndarray]:
@@ -195,24 +197,26 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, hot_places: int = HOT_
     def around(starts: np.ndarray, texts: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.maximum(starts - reach, offsets[texts]), np.minimum(starts + length, offsets[texts + 1])
 
-    def hot_strings(rows: pa.RecordBatch, hashes: RollingHash, starts: np.ndarray, texts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The strings around hot phrases, each with its place, in the order of the places in ``rows``."""
-        begins = _strings_around(starts, *around(starts, texts, offsets), length)
-        texts = np.searchsorted(offsets, begins, side="right") - 1
-        found = np.zeros(len(begins), _FIRST)
-        found["string"], found["at"] = hashes.spans(begins, begins + length), begins - offsets[texts]
-        found["doc"], found["tie"] = (rows.column(k).to_numpy(zero_copy_only=False)[texts] for k in range(2))
-        return found
+    def hot_strings(rows: pa.RecordBatch, hashes: RollingHash, starts: np.ndarray, texts: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+        """The strings around hot phrases, each with its place. Two blocks can have some in common."""
+        for k in range(0, len(starts), HOT_BLOCK):
+            some, of = starts[k : k + HOT_BLOCK], texts[k : k + HOT_BLOCK]
+            begins = _strings_around(some, *around(some, of, offsets), length)
+            of = np.searchsorted(offsets, begins, side="right") - 1
+            found = np.zeros(len(begins), _FIRST)
+            found["string"], found["at"] = hashes.spans(begins, begins + length), begins - offsets[of]
+            found["doc"], found["tie"] = (rows.column(c).to_numpy(zero_copy_only=False)[of] for c in range(2))
+            yield found
 
     def strings_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_chunks(batches):
             hashes, starts, texts, phrases = _phrases(data, offsets, length)
             hot = known(phrases, "hot")
-            found = hot_strings(rows, hashes, starts[hot], texts[hot], offsets)
-            found = found[np.lexsort([found[name] for name in reversed(_FIRST.names)])]
-            first = np.flatnonzero(np.r_[True, found["string"][1:] != found["string"][:-1]][: len(found)])
-            columns = [pa.array(np.ascontiguousarray(found[name][first]).view(np.int64)) for name in _FIRST.names]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(np.diff(first, append=len(found)))], [*_FIRST.names, "places"])
+            for found in hot_strings(rows, hashes, starts[hot], texts[hot], offsets):
+                found = found[np.lexsort([found[name] for name in reversed(_FIRST.names)])]
+                first = np.flatnonzero(np.r_[True, found["string"][1:] != found["string"][:-1]][: len(found)])
+                columns = [pa.array(np.ascontiguousarray(found[name][first]).view(np.int64)) for name in _FIRST.names]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(np.diff(first, append=len(found)))], [*_FIRST.names, "places"])
 
     def store_firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches)
@@ -244,10 +248,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, hot_places: int = HOT_
         for rows, data, offsets in text_chunks(batches):
             hashes, starts, texts, phrases = _phrases(data, offsets, length)
             keep = known(phrases)
-            hot_spans = np.zeros(0, _SPAN)
+            hot_spans = [np.zeros(0, _SPAN)]
             if any_hot:
                 hot = known(phrases, "hot")
-                hot_spans = repeats_of_firsts(hot_strings(rows, hashes, starts[hot], texts[hot], offsets))
+                hot_spans += map(repeats_of_firsts, hot_strings(rows, hashes, starts[hot], texts[hot], offsets))
                 keep &= ~hot
             starts, texts = starts[keep], texts[keep]
             begins, ends = around(starts, texts, offsets)
@@ -257,7 +261,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, hot_places: int = HOT_
             places["left"], places["size"] = starts - begins, ends - begins
             # What repeats surroundings of the same chunk is answered here, and needn't be sent.
             again = _repeats(_rows(places) | places["at"], hashes.spans(begins, ends) + places["left"].astype(np.uint64))
-            spans = np.concatenate([hot_spans, _whole(places[again & (places["size"] >= length)])])
+            spans = np.concatenate([*hot_spans, _whole(places[again & (places["size"] >= length)])])
             places, begins = places[~again], begins[~again]
             by = np.argsort(places["phrase"], kind="stable")
             places, begins = places[by], begins[by]
