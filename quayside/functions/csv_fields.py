@@ -26,7 +26,8 @@ FIELD_COUNT = 5
 # One field and the comma that ends it, read left to right from where the
 # previous field ended (\G): quoted sections (a quote to the next quote, or to
 # the end of the line when it is never closed) and any character but a comma
-# or a quote. The line gets one extra comma so that every field ends in one.
+# or a quote. The line gets one extra comma so that every field ends in one. Other
+# separators take the comma's place.
 _FIELD = '\\G((?:"[^"]*+"|"[^"]*(?=,\\z)|[^,"])*+),'
 _LENIENT_INTEGER = "^[+-]?[0-9]+\\z"
 _STRICT_INTEGER = "^ *[+-]?[0-9]+ *\\z"
@@ -48,15 +49,15 @@ def is_blank(line: Column) -> Column:
     return record_text(line) == ""
 
 
-def split_fields(line: Column) -> Column:
-    """Array of raw fields, split at commas outside double quotes, quotes kept.
+def split_fields(line: Column, separator: str = ",") -> Column:
+    """Array of raw fields, split at separators outside double quotes, quotes kept.
 
-    Lines without any double quote (nearly all) take a plain comma split; only
+    Lines without any double quote (nearly all) take a plain split; only
     the others pay for the quote-aware pattern.
     """
     text = record_text(line)
-    quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(text.contains('"'), quoted).otherwise(F.split(text, ",", -1))
+    quoted = F.regexp_extract_all(F.concat(text, F.lit(separator)), F.lit(_FIELD.replace(",", separator)), 1)
+    return F.when(text.contains('"'), quoted).otherwise(F.split(text, separator, -1))
 
 
 def field(fields: Column, position: int) -> Column:

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from quayside import schemas
 from quayside.functions.values import plain_decimal
-from quayside.operators import audits, columns, constraints, history, keys, repeated_loads, tables, transfers
+from quayside.operators import audits, columns, constraints, deliveries, forecasts, history, industries, keys
+from quayside.operators import repairs, repeated_loads, similar_areas as areas, spellings, tables, transfers
 from quayside.plans import curation
 from quayside.session import work_folder
+from quayside.sinks import csv_export
 from quayside.sources import landing
 from quayside.sources.tables import Landing, read_lines, read_table
 
@@ -173,6 +175,21 @@ def enforce_column_types(spark: SparkSession, folder: str) -> DataFrame:
     return audits.enforce_column_types(_lines(spark, folder))
 
 
+def repair_refused_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Values of all refused lines that can be repaired.
+
+    They are stored first, with the text of every line and why it is still refused, for someone to look into.
+    """
+    written = work_folder(spark, "repairs")
+    repairs.repair_refused_lines(_lines(spark, folder)).write.parquet(written)
+    return spark.read.parquet(written).select("object_key", "line_no", "repaired", *schemas.DATA_COLUMNS)
+
+
+def producer_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    land = Landing.read(spark, folder)
+    return deliveries.producer_quality_report(land.objects, land.lines, read_table(spark, folder, "upload_chunks"))
+
+
 # -- target tables ------------------------------------------------------------
 
 
@@ -217,6 +234,33 @@ def industry_year_trends(spark: SparkSession, folder: str) -> DataFrame:
     return history.industry_year_trends(read_table(spark, folder, "raw_units"))
 
 
+def area_specialisation(spark: SparkSession, folder: str) -> DataFrame:
+    return industries.area_specialisation(read_table(spark, folder, "raw_units"))
+
+
+def industry_hierarchy_check(spark: SparkSession, folder: str) -> DataFrame:
+    return industries.industry_hierarchy_check(read_table(spark, folder, "raw_units"))
+
+
+def similar_areas(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return areas.similar_areas(read_table(spark, folder, "raw_units"), k)
+
+
+def unit_count_forecast(spark: SparkSession, folder: str, year: int = 2024) -> DataFrame:
+    return forecasts.unit_count_forecast(read_table(spark, folder, "raw_units"), year)
+
+
+def code_spelling_map(spark: SparkSession, folder: str) -> DataFrame:
+    return spellings.code_spelling_map(read_table(spark, folder, "raw_units"), read_table(spark, folder, "staged_units"))
+
+
+def raw_export_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw table's current rows, written as CSV files and read back from them."""
+    written = work_folder(spark, "export")
+    csv_export.export_csv(read_table(spark, folder, "raw_units"), written)
+    return csv_export.read_exported(spark, written)
+
+
 def raw_key_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return tables.raw_key_gaps(read_table(spark, folder, "raw_units"))
 

@@ -6,7 +6,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from quayside.operators import audits, history, repeated_loads, tables, transfers
+from quayside.operators import audits, history, industries, repeated_loads, similar_areas, tables, transfers
 from quayside.plans import reports
 
 CASES = [
@@ -21,6 +21,9 @@ CASES = [
     (reports.raw_key_gaps, tables.RAW_KEY_GAPS_SQL),
     (reports.unit_count_revisions, history.UNIT_COUNT_REVISIONS_SQL),
     (reports.industry_year_trends, history.INDUSTRY_YEAR_TRENDS_SQL),
+    (reports.area_specialisation, industries.AREA_SPECIALISATION_SQL),
+    (reports.industry_hierarchy_check, industries.INDUSTRY_HIERARCHY_CHECK_SQL),
+    (reports.similar_areas, similar_areas.SIMILAR_AREAS_SQL),
     (reports.raw_drop_repeated_loads, repeated_loads.RAW_DROP_REPEATED_LOADS_SQL),
     (reports.object_transfer_audit, transfers.OBJECT_TRANSFER_AUDIT_SQL),
     (reports.text_hygiene_report, audits.TEXT_HYGIENE_REPORT_SQL),
