@@ -76,3 +76,19 @@ def test_damaged_objects_are_refused(spark):
     for key in ("short", "longer", "lost"):
         with pytest.raises(transfers.DamagedObject):
             transfers.require_whole(land.objects, land.lines, chunks, key)
+
+
+def test_loads_that_shrink_and_loads_held_by_another(spark):
+    kinds = [(c, "R", 2024, 1, 1) for c in "ABCDEFGH"]
+    loads = [kinds[:n] for n in range(6, 1, -1)]  # each is part of all before it
+    loads += [[kinds[6], kinds[7]], [kinds[6], *kinds[:5]], [kinds[7], kinds[6]], [kinds[6], kinds[7], kinds[0]]]
+    rows = [(*row, dt.datetime(2024, 1, day)) for day, said in enumerate(loads, 1) for row in said]
+    raw = spark.createDataFrame([(k, *row) for k, row in enumerate(rows, 1)], RAW)
+    found = {r["ingestion_timestamp"].day: r["held_by"].day for r in repeated_loads.repeated_loads(raw).collect()}
+    assert found == {2: 1, 3: 1, 4: 1, 5: 1, 8: 6}
+    # The load that is tried first lacks one of the rows; another has both.
+    loads = [[kinds[7], kinds[0], kinds[1]], [kinds[7], *kinds[2:6]], [*kinds[:2], kinds[2]], [kinds[7], kinds[0]]]
+    rows = [(*row, dt.datetime(2024, 1, day)) for day, said in enumerate(loads, 1) for row in said]
+    raw = spark.createDataFrame([(k, *row) for k, row in enumerate(rows, 1)], RAW)
+    found = {r["ingestion_timestamp"].day: r["held_by"].day for r in repeated_loads.repeated_loads(raw).collect()}
+    assert found == {4: 1}
