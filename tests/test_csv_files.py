@@ -102,3 +102,19 @@ def test_files_below_a_folder_are_loaded_leniently(spark, scratch):
     assert [(r["anzsic_code"], r["geographic_count"], r["area_year_combined"]) for r in rows] == [
         ("A", None, "R_2024"), ("B", 1, "R_2024"), ("B", 1, "R_2024"),
     ]
+
+
+def test_encoding_faults_are_counted_by_split(spark, scratch):
+    # a made-up file for the test, with a Latin-1 letter on two lines
+    lines = [b"h", *(b"A,R%d,2024,1,1" % i for i in range(3000))]
+    lines[2000] = lines[2500] = b"A,\xe9,2024,1,1"
+    with open(f"{scratch}/a.csv", "wb") as f:
+        f.write(b"\n".join(lines))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        faults = csv_files.encoding_faults(spark, f"file://{scratch}/a.csv", scratch)
+        assert [tuple(r) for r in faults.collect()] == [("a.csv", 3001, 2, 2001)]
+        # The lines aren't joined with their numbers.
+        assert "Join" not in faults._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
