@@ -118,3 +118,15 @@ def test_encoding_faults_are_counted_by_split(spark, scratch):
         assert "Join" not in faults._jdf.queryExecution().optimizedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_a_load_of_files_does_not_look_for_headers(spark, scratch, monkeypatch):
+    def refused(*_):
+        raise AssertionError("all lines were read to find the headers")
+
+    monkeypatch.setattr(landing, "with_header_flag", refused)
+    # a made-up object for the test
+    written(scratch, {"in/a.csv": HEADER + "A,R,2024,2,1\n"})
+    staging = FolderTable(spark, f"{scratch}/staging")
+    batches.staging_transform_files(spark, f"file://{scratch}/in", staging, "2025-01-01 00:00:00")
+    assert [r["anzsic_code"] for r in staging.read(schema=schemas.STAGING).collect()] == ["A"]
