@@ -1,33 +1,34 @@
 """An interpolated modified Kneser-Ney model of two or three words.
 
-Words, pairs and triples of words are known by 64-bit hashes. Tasks count them in arrays, and
-Spark brings equal hashes together by dealing their range out to buckets. The counts
-end up in one folder that all workers see, as sorted arrays: for each bucket, one of
-hashes and one of counts. Workers map these files into memory, so all tasks of a
-machine share one copy, of which only the parts in use are loaded.
-
-A word that very many different words follow is kept in all buckets, its pairs dealt
-out by the hash of the pair, so that no task has to hold all of them.
+Tasks count words by 64-bit hashes, and Spark brings equal ones together by dealing them out
+to buckets. There words get numbers, small ones for frequent words. Pairs and triples are made
+of these numbers, which take far less room than hashes, both in shuffles and in the model.
+
+The counts end up in one folder that all workers see, in a few files for each bucket, which
+workers map into memory.
+
+Pairs lie in the bucket of their first word, and triples in one that their first two words
+tell. Those of words that are so frequent that a bucket would grow too large are dealt out by
+their last word too, so that no task has to hold all of them.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.hash_arrays import bucket_of, load, new_folder, save, summed
+from quayside.llm.hash_arrays import bucket_of, new_folder, summed
+from quayside.llm.packed_arrays import DEALT, by_bucket, coded, deal, decoded, gathered, key_table, load_arrays, places_of, save_arrays
 from quayside.llm.text_arrays import LOWER_ASCII, RollingHash, mix, text_chunks, word_spans
-from quayside.session import materialize
 
 END, BEGIN = np.uint64(0x454E44), np.uint64(0x424547494E)  # no word's hash but by chance
 FLUSH_ROWS = 2_000_000
-_HEAD = np.uint64(44)  # bits of a pair's key below those that tell its bucket
 
 
 def tokens_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -43,51 +44,85 @@ def tokens_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return tokens, before, ends
 
 
-def pair_keys(before: np.ndarray, tokens: np.ndarray, hot: np.ndarray) -> np.ndarray:
-    """A key for each pair. Its highest bits are those of the first word, unless that word is hot."""
-    keys = mix(before * np.uint64(0x9FB21C651E98DF25) + tokens)
-    near = np.searchsorted(hot, before)
-    cold = hot[np.minimum(near, len(hot) - 1)] != before if len(hot) else np.ones(len(keys), bool)
-    return np.where(cold, before >> _HEAD << _HEAD | keys >> np.uint64(20), keys)
+# Numbers kept for each word besides how often it occurs: how many different words stand before
+# it, how many stand behind it exactly once, exactly twice, and more often, and the sum of its
+# pairs' counts. In a model of triples, a pair counts the different words before it.
+WORD_NUMBERS = 5
+# For the two words before a third: how often they occur so, and how many different words stand
+# behind them exactly once, exactly twice, and more often.
+CONTEXT_NUMBERS = 4
+# A pair's count, and the numbers of a context whose triples lie in several buckets.
+PAIR_NUMBERS = 1 + CONTEXT_NUMBERS
 
 
-def context_keys(before: np.ndarray) -> np.ndarray:
-    """A key for the two tokens before each one."""
-    earlier = np.concatenate([[BEGIN], before[:-1]])[: len(before)]
-    earlier[before == BEGIN] = BEGIN
-    return mix(earlier * np.uint64(0xD1342543DE82EF95) + before)
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different values in order, and where each value stands among them; quick if most are repeated."""
+    found = pa.array(values).dictionary_encode()
+    values = found.dictionary.to_numpy()
+    order = np.argsort(values)
+    places = np.empty(len(order), np.int64)
+    places[order] = np.arange(len(order))
+    return values[order], places[found.indices.to_numpy()]
 
 
-def triple_keys(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return mix(contexts * np.uint64(0x9FB21C651E98DF25) + tokens)
+@dataclass(frozen=True)
+class Vocabulary:
+    """The numbers of words, and where pairs and triples of them are kept.
 
+    All numbers are below ``size``, whose last one stands for every unknown word. A pair is
+    ``first * size + second``.
+    """
 
-_DEALT = "bucket int, keys binary, others binary, numbers binary"
-_ARROW = pa.schema([("bucket", pa.int32()), *((name, pa.binary()) for name in ("keys", "others", "numbers"))])
+    folder: str
+    buckets: int
+    size: int
+    hot: np.ndarray
 
+    def numbers_of(self, hashes: np.ndarray) -> np.ndarray:
+        """The numbers of words; ``hashes`` ascend."""
+        found = np.full(len(hashes), self.size - 1, np.uint64)
+        for bucket, at in by_bucket(bucket_of(hashes, self.buckets)):
+            stored = load_arrays(self.folder, f"counts-{bucket}")
+            if len(known := stored["hashes"]):
+                places = np.minimum(np.searchsorted(known, hashes[at]), len(known) - 1)
+                same = known[places] == hashes[at]
+                found[at[same]] = stored["ranks"][places[same]].astype(np.uint64) * np.uint64(self.buckets) + np.uint64(bucket)
+        return found
+
+    def split(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.divmod(pairs, np.uint64(self.size))
+
+    def pairs(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return first * np.uint64(self.size) + second
 
-def _deal(buckets: int, places: np.ndarray, keys: np.ndarray, others: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
-    """A row for each bucket with its part of the arrays, which are in the order of ``places``."""
-    at = bucket_of(places, buckets)
-    used = np.unique(at)
-    ends = np.searchsorted(at, np.r_[used, buckets])
-    parts = [[x[s:e].tobytes() for s, e in zip(ends, ends[1:], strict=False)] for x in (keys, others, numbers)]
-    return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), *map(pa.array, parts)], schema=_ARROW)
+    @property
+    def pair_bits(self) -> int:
+        return self.triple_bits(self.size)
 
+    def triple_bits(self, contexts: int) -> int:
+        return max((contexts * self.size).bit_length(), 2)
 
-def _gathered(batches: Iterator[pa.RecordBatch]) -> tuple[int, np.ndarray, np.ndarray, bytes]:
-    """All parts of the bucket that a task has got, joined."""
-    table = [row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True)]
-    buckets, keys, others, numbers = zip(*table, strict=True)
-    return buckets[0], np.frombuffer(b"".join(keys), np.uint64), np.frombuffer(b"".join(others), np.uint64), b"".join(numbers)
+    def pair_buckets(self, pairs: np.ndarray) -> np.ndarray:
+        first, second = self.split(pairs)
+        return np.where(np.isin(first, self.hot), second, first) % np.uint64(self.buckets)
 
+    def is_dealt(self, contexts: np.ndarray) -> np.ndarray:
+        """Whether the triples of a context are dealt out to several buckets."""
+        first, second = self.split(contexts)
+        return np.isin(first, self.hot) & np.isin(second, self.hot)
 
-# Numbers kept for each word: how often it occurs, how many different words stand before
-# it, how many stand behind it exactly once, exactly twice, and more often, and the sum
-# of its pairs' counts. In a model of triples, a pair counts the different words before it.
-WORD_NUMBERS = 6
-_PAIR_TOTALS = np.uint64(0)  # stands among the words for how many pairs occur 1, 2, 3 and 4 times
-_TRIPLE_TOTALS = np.uint64(1)  # the same of triples
+    def triple_buckets(self, contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        last = np.where(self.is_dealt(contexts), tokens + np.uint64(1), np.uint64(0))
+        return mix(contexts + last * np.uint64(0x9FB21C651E98DF25)) % np.uint64(self.buckets)
+
+    def contexts(self, tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The word before each token, and the pair of words before it; ``first`` tells where texts begin.
+
+        Before the first word of a text, and before that, stands its beginning.
+        """
+        begin = self.numbers_of(np.array([BEGIN]))
+        before = np.where(first, begin, np.roll(tokens, 1))
+        return before, self.pairs(np.where(first, begin, np.roll(before, 1)), before)
 
 
 def _of_chunks(batches: Iterator[pa.RecordBatch], summarise) -> Iterator[pa.RecordBatch]:
@@ -107,9 +142,7 @@ def _of_chunks(batches: Iterator[pa.RecordBatch], summarise) -> Iterator[pa.Reco
 class NgramModel:
     """Where a trained model's arrays are, and the totals that its probabilities need."""
 
-    folder: str
-    buckets: int
-    hot: np.ndarray
+    vocabulary: Vocabulary
     tokens: int
     words: int
     before: int
@@ -119,32 +152,56 @@ class NgramModel:
     order: int
     triple_discounts: np.ndarray
 
-    def _find(self, kind: str, keys: np.ndarray, width: int) -> np.ndarray:
-        """The stored numbers of sorted keys; zeros for those that aren't there."""
-        found = np.zeros((len(keys), width), np.int64)
-        at = bucket_of(keys, self.buckets)
-        for bucket in np.unique(at):
-            begin, end = np.searchsorted(at, [bucket, bucket + 1])
-            known = load(self.folder, f"{kind}-keys-{bucket}")
-            if len(known):
-                place = np.minimum(np.searchsorted(known, keys[begin:end]), len(known) - 1)
-                same = known[place] == keys[begin:end]
-                numbers = load(self.folder, f"{kind}-numbers-{bucket}")
-                found[begin:end][same] = numbers[place[same]].reshape(-1, width)
+    def _of_words(self, words: np.ndarray) -> np.ndarray:
+        """How often words occur, and their other numbers; zeros for unknown words."""
+        found = np.zeros((len(words), 1 + WORD_NUMBERS), np.int64)
+        known = np.flatnonzero(words != self.vocabulary.size - 1)
+        for bucket, at in by_bucket(words[known] % np.uint64(self.vocabulary.buckets)):
+            ranks = (words[known[at]] // np.uint64(self.vocabulary.buckets)).astype(np.int64)
+            found[known[at], 0] = load_arrays(self.vocabulary.folder, f"counts-{bucket}")["counts"][ranks]
+            found[known[at], 1:] = decoded(load_arrays(self.vocabulary.folder, f"words-{bucket}"), "words", ranks, WORD_NUMBERS)
         return found
 
+    def _of_pairs(self, pairs: np.ndarray) -> np.ndarray:
+        found = np.zeros((len(pairs), PAIR_NUMBERS), np.int64)
+        for bucket, at in by_bucket(self.vocabulary.pair_buckets(pairs)):
+            stored = load_arrays(self.vocabulary.folder, f"pairs-{bucket}")
+            places = places_of(stored, "pairs", pairs[at], self.vocabulary.pair_bits)
+            found[at[places >= 0]] = decoded(stored, "pairs", places[places >= 0], PAIR_NUMBERS)
+        return found
+
+    def _of_triples(self, contexts: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How often each triple occurs, and the numbers of its context."""
+        of_context = np.zeros((len(tokens), CONTEXT_NUMBERS), np.int64)
+        counts = np.zeros(len(tokens), np.int64)
+        for bucket, at in by_bucket(self.vocabulary.triple_buckets(contexts, tokens)):
+            stored = load_arrays(self.vocabulary.folder, f"triples-{bucket}")
+            places = places_of(stored, "contexts", contexts[at], self.vocabulary.pair_bits)
+            at, places = at[places >= 0], places[places >= 0]
+            of_context[at] = decoded(stored, "contexts", places, CONTEXT_NUMBERS)
+            triples = self.vocabulary.pairs(places.astype(np.uint64), tokens[at])
+            places = places_of(stored, "triples", triples, self.vocabulary.triple_bits(len(stored["contexts-codes"])))
+            counts[at[places >= 0]] = decoded(stored, "triples", places[places >= 0], 1)[:, 0]
+        dealt = self.vocabulary.is_dealt(contexts)
+        of_context[dealt] = self._of_pairs(contexts[dealt])[:, 1:]
+        return counts, of_context
+
     def score(self, data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
         """For each text its tokens, those that training knew, and log10 probabilities.
 
         ``base_score`` is that of single words with half a count added to each.
         """
         tokens, before, ends = tokens_of(data, offsets)
-        words, at = np.unique(np.concatenate([tokens, before]), return_inverse=True)
-        of_word = self._find("words", words, WORD_NUMBERS)
-        counts, preceding = of_word[at[: len(tokens)], 0], of_word[at[: len(tokens)], 1]
-        keys, pair_at = np.unique(pair_keys(before, tokens, self.hot), return_inverse=True)
-        pairs = self._find("pairs", keys, 1)[pair_at, 0]
-        context = of_word[at[len(tokens) :]]
+        first = before == BEGIN
+        words, at = _distinct(np.r_[tokens, BEGIN])
+        words = self.vocabulary.numbers_of(words)
+        of_word = self._of_words(words)
+        at, begin = at[:-1], at[-1]
+        counts, preceding = of_word[at, 0], of_word[at, 1]
+        context = of_word[np.where(first, begin, np.roll(at, 1))]
+        tokens = words[at]
+        before, contexts = self.vocabulary.contexts(tokens, first)
+        pairs = self._of_pairs(self.vocabulary.pairs(before, tokens))[:, 0]
 
         alone = np.maximum(preceding - self.word_discounts[np.minimum(preceding, 3)], 0) / max(self.before, 1)
         alone += self.unseen / (self.words + 1)
@@ -153,11 +210,7 @@ class NgramModel:
         together = np.maximum(pairs - self.pair_discounts[np.minimum(pairs, 3)], 0) / total
         probability = np.where(context[:, 5] > 0, together + left * alone, alone)
         if self.order == 3:
-            contexts = context_keys(before)
-            keys, at = np.unique(triple_keys(contexts, tokens), return_inverse=True)
-            triples = self._find("triples", keys, 1)[at, 0]
-            keys, at = np.unique(contexts, return_inverse=True)
-            context = self._find("contexts", keys, 4)[at]
+            triples, context = self._of_triples(contexts, tokens)
             total = np.maximum(context[:, 0], 1)
             together = np.maximum(triples - self.triple_discounts[np.minimum(triples, 3)], 0) / total
             left = (context[:, 1:] @ self.triple_discounts[1:]) / total
@@ -183,22 +236,27 @@ def _discounts(n: np.ndarray) -> np.ndarray:
     return np.r_[0, np.clip(raw, 0.05 * np.arange(1, 4), 0.95 * np.arange(1, 4))]
 
 
+def _how_many(counts: np.ndarray) -> np.ndarray:
+    """How many counts are 1, 2, 3 and 4."""
+    return np.array([(counts == k).sum() for k in range(1, 5)])
+
+
 def train(docs: DataFrame, folder: str | None = None, order: int = 3) -> NgramModel:
     """Counts the runs of up to ``order`` words, 2 or 3, of all ``docs(text)`` and stores them under ``folder``.
 
     Without a folder, a new one is made in the session's shared checkpoint folder.
     Null texts count as empty ones; an empty table gives a model that knows no word.
+    ``docs`` is read twice and has to give the same texts both times.
     """
     if order not in (2, 3):
         raise ValueError("order must be 2 or 3")
     spark = docs.sparkSession
-    folder = folder or new_folder(spark, "ngrams")
+    folder = f"{folder}/{uuid.uuid4().hex}" if folder else new_folder(spark, "ngrams")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    none = np.zeros(0, np.uint64)
     texts = docs.select("text")
     # A row for each bucket, so that each gets its files.
     every = spark.range(buckets).select(
-        F.col("id").cast("int").alias("bucket"), *(F.lit(b"").alias(c) for c in ("keys", "others", "numbers"))
+        F.col("id").cast("int").alias("bucket"), F.lit(0).alias("columns"), F.lit(0).cast("long").alias("rows"), F.lit(b"").alias("data")
     )
 
     def merged(rows: DataFrame, merge, schema: str) -> DataFrame:
@@ -207,117 +265,110 @@ def train(docs: DataFrame, folder: str | None = None, order: int = 3) -> NgramMo
     def words_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def summarise(tokens: np.ndarray, before: np.ndarray) -> pa.RecordBatch:
             words, counts = np.unique(np.concatenate([tokens, before[before == BEGIN]]), return_counts=True)
-            return _deal(buckets, words, words, none, counts.astype(np.int64))
+            return deal(bucket_of(words, buckets), words, counts)
 
         return _of_chunks(batches, summarise)
 
-    def merged_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket, words, _, counts = _gathered(batches)
-        words, counts = summed(words, np.frombuffer(counts, np.int64))
-        hot = words[4 * counts > counts.sum()]
-        row = {"bucket": bucket, "keys": words.tobytes(), "others": hot.tobytes(), "numbers": counts.tobytes()}
-        yield pa.RecordBatch.from_pylist([row], _ARROW)
-
-    counted = materialize(merged(texts.mapInArrow(words_of_texts, _DEALT), merged_words, _DEALT))
-    hot = b"".join(bytes(row[0]) for row in counted.select("others").collect())  # three words of each bucket at most
-    hot = np.sort(np.frombuffer(hot, np.uint64))
+    def numbered_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Numbers a bucket's words by how often they occur, and returns the most frequent ones."""
+        bucket, (words, counts) = gathered(batches, 2)
+        words, counts = summed(words, counts.astype(np.int64))
+        ranking = np.argsort(-counts, kind="stable")
+        ranks = np.empty(len(words), np.min_scalar_type(len(words)))
+        ranks[ranking] = np.arange(len(words))
+        save_arrays(folder, f"counts-{bucket}", {"hashes": words, "ranks": ranks, "counts": counts[ranking]})
+        hot = np.flatnonzero(4 * counts[ranking] > counts.sum()) * buckets + bucket  # three at most
+        yield pa.RecordBatch.from_pylist([{"words": len(words), "hot": hot.tolist()}], pa.schema({"words": pa.int64(), "hot": pa.list_(pa.int64())}))
+
+    counted = merged(texts.mapInArrow(words_of_texts, DEALT), numbered_words, "words long, hot array<long>").collect()
+    size = max(row.words for row in counted) * buckets + 1
+    if size >= 1 << 32:
+        raise ValueError("too many different words: a pair of them must fit 64 bits")
+    vocabulary = Vocabulary(folder, buckets, size, np.array(sorted(x for row in counted for x in row.hot), np.uint64))
 
     def pairs_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def summarise(tokens: np.ndarray, before: np.ndarray) -> pa.RecordBatch:
-            keys = pair_keys(before, tokens, hot)
-            keys, counts, before, tokens = summed(keys, np.ones(len(keys), np.int64), before, tokens)
-            return _deal(buckets, keys, before, tokens, counts.astype(np.uint32))
+            words, at = _distinct(tokens)
+            tokens = vocabulary.numbers_of(words)[at]
+            before, _ = vocabulary.contexts(tokens, before == BEGIN)
+            pairs, counts = np.unique(vocabulary.pairs(before, tokens), return_counts=True)
+            return deal(vocabulary.pair_buckets(pairs), pairs, counts)
 
         return _of_chunks(batches, summarise)
 
+    def counted_triples(contexts: np.ndarray, tokens: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Different contexts; for each triple, in order, the place of its context, its last word and its count."""
+        contexts, at = np.unique(contexts, return_inverse=True)
+        triples, counts = summed(vocabulary.pairs(at.astype(np.uint64), tokens), counts)
+        at, tokens = vocabulary.split(triples)
+        return contexts, at.astype(np.int64), tokens, counts
+
     def triples_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def summarise(tokens: np.ndarray, before: np.ndarray) -> pa.RecordBatch:
-            contexts = context_keys(before)
-            keys = triple_keys(contexts, tokens)
-            keys, counts, contexts, pairs = summed(keys, np.ones(len(keys), np.int64), contexts, np.stack([before, tokens], axis=1))
-            return _deal(buckets, keys, contexts, pairs, counts.astype(np.uint32))
+            words, at = _distinct(tokens)
+            tokens = vocabulary.numbers_of(words)[at]
+            _, contexts = vocabulary.contexts(tokens, before == BEGIN)
+            contexts, at, tokens, counts = counted_triples(contexts, tokens, np.ones(len(tokens), np.int64))
+            return deal(vocabulary.triple_buckets(contexts[at], tokens), contexts[at], tokens, counts)
 
         return _of_chunks(batches, summarise)
 
     def merged_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Stores a bucket's triples, and passes on what they say about their pairs and contexts."""
-        bucket, contexts, pairs, counts = _gathered(batches)
-        counts = np.frombuffer(counts, np.uint32).astype(np.int64)
-        pairs = pairs.reshape(-1, 2)
-        keys, counts, contexts, pairs = summed(triple_keys(contexts, pairs[:, 1]), counts, contexts, pairs)
-        save(folder, f"triples-keys-{bucket}", keys)
-        save(folder, f"triples-numbers-{bucket}", counts.astype(np.min_scalar_type(max(counts, default=0))))
-        # Nothing but the beginning stands before the first word, so its pairs count as often as they occur.
-        before, tokens = pairs.T
-        keys, often, before, tokens = summed(pair_keys(before, tokens, hot), np.where(before == BEGIN, counts, 1), before, tokens)
-        yield _deal(buckets, keys, before, tokens, often.astype(np.uint32))
+        """Stores a bucket's triples and their contexts, and passes on what they say about pairs."""
+        bucket, (contexts, tokens, counts) = gathered(batches, 3)
+        contexts, at, tokens, counts = counted_triples(contexts, tokens, counts.astype(np.int64))
         numbers = np.stack([counts, counts == 1, counts == 2, counts >= 3], axis=1)
-        of_all = [[(counts == k).sum() for k in range(1, 5)]]
-        contexts, numbers = summed(np.r_[contexts, _TRIPLE_TOTALS], np.concatenate([numbers, of_all]))
-        dealt = _deal(buckets, contexts, contexts, none, numbers.astype(np.uint32))
-        # Contexts go to buckets of their own, behind those of the pairs.
-        yield dealt.set_column(0, _ARROW.field(0), pa.array(dealt.column(0).to_numpy() + buckets, pa.int32()))
-
-    def pairs_or_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = next(batches)
-        batches = chain([first], batches)
-        if first.column(0)[0].as_py() < buckets:
-            yield from merged_pairs(batches)
-            return
-        bucket, contexts, _, numbers = _gathered(batches)
-        contexts, numbers = summed(contexts, np.frombuffer(numbers, np.uint32).reshape(-1, 4).astype(np.int64))
-        of_all = contexts == _TRIPLE_TOTALS
-        save(folder, f"contexts-keys-{bucket - buckets}", contexts[~of_all])
-        save(folder, f"contexts-numbers-{bucket - buckets}", numbers[~of_all].astype(np.min_scalar_type(numbers.max(initial=0))))
-        if of_all.any():
-            numbers = np.pad(numbers[of_all], ((0, 0), (0, WORD_NUMBERS - 4)))
-            yield _deal(buckets, contexts[of_all], contexts[of_all], none, numbers)
+        numbers = summed(at, numbers)[1]
+        stored, held = key_table("contexts", contexts, vocabulary.pair_bits)
+        places = np.empty(len(held), np.uint64)
+        places[held] = np.arange(len(held))
+        stored |= coded("contexts", numbers[held])
+        table, held = key_table("triples", vocabulary.pairs(places[at], tokens), vocabulary.triple_bits(len(contexts)))
+        save_arrays(folder, f"triples-{bucket}", stored | table | coded("triples", counts[held, None]) | {"totals": _how_many(counts)})
+        # Nothing but the beginning stands before the first word, so its pairs count as often as they occur.
+        before = vocabulary.split(contexts)[1][at]
+        often = np.where(before == vocabulary.numbers_of(np.array([BEGIN])), counts, 1)
+        pairs, often = summed(vocabulary.pairs(before, tokens), often)
+        yield deal(vocabulary.pair_buckets(pairs), pairs, often)
+        dealt = vocabulary.is_dealt(contexts)
+        contexts, numbers = contexts[dealt], numbers[dealt]
+        yield deal(vocabulary.pair_buckets(contexts), contexts, np.zeros(len(contexts)), *numbers.T)
 
     def merged_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Stores a bucket's pairs, and passes on what they say about their words."""
-        bucket, before, tokens, counts = _gathered(batches)
-        counts = np.frombuffer(counts, np.uint32).astype(np.int64)
-        keys, counts, before, tokens = summed(pair_keys(before, tokens, hot), counts, before, tokens)
-        save(folder, f"pairs-keys-{bucket}", keys)
-        save(folder, f"pairs-numbers-{bucket}", counts.astype(np.min_scalar_type(max(counts, default=0))))
-        numbers = np.zeros((2 * len(keys) + 1, WORD_NUMBERS), np.int32)
-        numbers[: len(keys), 2:] = np.stack([counts == 1, counts == 2, counts >= 3, counts], axis=1)
-        numbers[len(keys) : -1, 1] = 1
-        numbers[-1, :4] = [(counts == k).sum() for k in range(1, 5)]
-        words, numbers = summed(np.concatenate([before, tokens, [_PAIR_TOTALS]]), numbers)
-        yield _deal(buckets, words, words, none, numbers.astype(np.int64))
+        bucket, columns = gathered(batches, 1 + PAIR_NUMBERS)
+        pairs, numbers = summed(columns[0], columns[1:].T.astype(np.int64))
+        table, held = key_table("pairs", pairs, vocabulary.pair_bits)
+        counts = numbers[:, 0]
+        save_arrays(folder, f"pairs-{bucket}", table | coded("pairs", numbers[held]) | {"totals": _how_many(counts)})
+        numbers = np.zeros((2 * len(pairs), WORD_NUMBERS), np.int64)
+        numbers[: len(pairs), 1:] = np.stack([counts == 1, counts == 2, counts >= 3, counts], axis=1)
+        numbers[len(pairs) :, 0] = counts > 0  # a context of two beginnings is no pair that occurs
+        words, numbers = summed(np.concatenate(vocabulary.split(pairs)), numbers)
+        yield deal(words % np.uint64(buckets), words, *numbers.T)
 
     def stored_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Stores a bucket's words, and returns its part of the totals."""
-        words, numbers = [], []
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            words.append(np.frombuffer(row["keys"], np.uint64))
-            found = np.frombuffer(row["numbers"], np.int64).reshape(len(words[-1]), -1) if row["keys"] else np.zeros((0, 1), np.int64)
-            numbers.append(np.pad(found, ((0, 0), (0, WORD_NUMBERS - found.shape[1]))))
-            bucket = row["bucket"]
-        words, numbers = summed(np.concatenate(words), np.concatenate(numbers))
-        of_pairs = numbers[words == _PAIR_TOTALS, :4].sum(axis=0)
-        of_triples = numbers[words == _TRIPLE_TOTALS, :4].sum(axis=0)
-        real = (words != _PAIR_TOTALS) & (words != _TRIPLE_TOTALS)
-        words, numbers = words[real], numbers[real]
-        save(folder, f"words-keys-{bucket}", words)
-        save(folder, f"words-numbers-{bucket}", numbers)
-        counts, before = numbers[words != BEGIN, :2].T
-        totals = [counts.sum(), len(counts), before.sum(), *((before == k).sum() for k in range(1, 5)), *of_pairs, *of_triples]
+        """Stores the numbers of a bucket's words, and returns its part of the totals."""
+        bucket, columns = gathered(batches, 1 + WORD_NUMBERS)
+        words, found = summed(columns[0], columns[1:].T.astype(np.int64))
+        counts = load_arrays(folder, f"counts-{bucket}")["counts"]
+        numbers = np.zeros((len(counts), WORD_NUMBERS), np.int64)
+        numbers[(words // np.uint64(buckets)).astype(np.int64)] = found
+        save_arrays(folder, f"words-{bucket}", coded("words", numbers))
+        real = np.arange(len(counts)) * buckets + bucket != vocabulary.numbers_of(np.array([BEGIN]))
+        of_pairs = load_arrays(folder, f"pairs-{bucket}")["totals"]
+        of_triples = load_arrays(folder, f"triples-{bucket}")["totals"] if order == 3 else np.zeros(4, np.int64)
+        before = numbers[:, 0]
+        totals = [counts[real].sum(), real.sum(), before.sum(), *_how_many(before), *of_pairs, *of_triples]
         yield pa.RecordBatch.from_arrays([pa.array([[int(x) for x in totals]])], ["totals"])
 
-    if order == 2:
-        said = merged(texts.mapInArrow(pairs_of_texts, _DEALT), merged_pairs, _DEALT)
-    else:
-        triples = merged(texts.mapInArrow(triples_of_texts, _DEALT), merged_triples, _DEALT)
-        both = triples.union(every).union(every.withColumn("bucket", F.col("bucket") + buckets))
-        said = both.repartitionById(2 * buckets, F.col("bucket")).mapInArrow(pairs_or_contexts, _DEALT)
-    totals = merged(said.union(counted), stored_words, "totals array<long>").collect()  # a row for each bucket
+    pairs = texts.mapInArrow(pairs_of_texts, DEALT) if order == 2 else merged(texts.mapInArrow(triples_of_texts, DEALT), merged_triples, DEALT)
+    totals = merged(merged(pairs, merged_pairs, DEALT), stored_words, "totals array<long>").collect()  # a row for each bucket
     tokens, words, before, *counts = np.sum([row[0] for row in totals], axis=0).tolist()
     of_words, of_pairs = _discounts(np.array(counts[:4])), _discounts(np.array(counts[4:8]))
     often = words - counts[0] - counts[1]
     unseen = of_words[1:] @ [counts[0], counts[1], often] / before if before else 1.0
-    return NgramModel(folder, buckets, hot, tokens, words, before, of_pairs, of_words, float(unseen), order, _discounts(np.array(counts[8:])))
+    return NgramModel(vocabulary, tokens, words, before, of_pairs, of_words, float(unseen), order, _discounts(np.array(counts[8:])))
 
 
 def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
